@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 _EPS = 1e-15
 _FPMIN = 1e-300
@@ -133,17 +134,17 @@ def _vectorised(fn, *series: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _chi2_sf_udf(x: pd.Series, df: pd.Series) -> pd.Series:
     return _vectorised(chi2_sf, x, df)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _f_sf_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
     return _vectorised(f_sf, f, d1, d2)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _t_two_sided_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     return _vectorised(t_two_sided, t, df)
 
