@@ -42,3 +42,8 @@ def sf0001(data_dir) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_dir) -> str:
     return os.path.join(data_dir, "odd")
+
+
+@pytest.fixture(scope="session")
+def sf01(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.1")
