@@ -22,6 +22,7 @@ MEASURES = ["p_mbar", "t_degc", "tpot_k", "tdew_degc", "rh_pct", "vp_max_mbar",
             "sh_g_kg", "h2oc_mmol", "rho_g_m3", "wv_m_s", "max_wv_m_s", "wd_deg"]
 WIND = ["wv_m_s", "max_wv_m_s"]
 SENTINEL = -9999.0
+SPLITS = ["train", "validation", "test"]
 
 
 def clean_weather(readings: DataFrame) -> DataFrame:
@@ -108,13 +109,18 @@ def temperature_forecast(spark: SparkSession, root: str, reg: float = 0.1) -> Da
     z = indexed.select("station_id", "i", "split", "t_degc", *[
         ((F.col(m) - F.lit(stats[f"mu_{m}"] or 0.0)) / F.lit(stats[f"sd_{m}"] or 1.0)).alias(f"z_{m}") for m in MEASURES])
     samples = materialize(forecast_windows(z).withColumn("features", array_to_vector("window")).drop("window"))
+    splits = spark.createDataFrame([(s,) for s in SPLITS], "split string")
     train = samples.filter(F.col("split") == "train")
     if train.limit(1).count() == 0:
-        return spark.createDataFrame([], "split string, n_samples bigint, mae_model double, mae_naive double")
+        # Series shorter than one window plus the horizon yield no samples; every split reports zero.
+        return splits.select("split", F.lit(0).cast("bigint").alias("n_samples"),
+                             F.lit(None).cast("double").alias("mae_model"), F.lit(None).cast("double").alias("mae_naive"))
     model = LinearRegression(featuresCol="features", labelCol="target", regParam=reg, elasticNetParam=0.0,
                              standardization=False).fit(train)
     scored = model.transform(samples)
-    return scored.groupBy("split").agg(
+    errors = scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_samples"),
         F.avg(F.abs(F.col("prediction") - F.col("target"))).alias("mae_model"),
         F.avg(F.abs(F.col("last_t") - F.col("target"))).alias("mae_naive"))
+    return splits.join(errors, "split", "left").select(
+        "split", F.coalesce("n_samples", F.lit(0)).cast("bigint").alias("n_samples"), "mae_model", "mae_naive")

@@ -6,7 +6,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -18,8 +17,6 @@ def spark():
     session = get_spark("local[*]", app_name="cohortkit-tests", shuffle_partitions=8,
                         extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cohortkit-tests-"))
     yield session
     session.stop()
 
