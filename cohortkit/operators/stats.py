@@ -130,8 +130,24 @@ def cohen_kappa(cells: list[tuple], classes: list) -> tuple[float, float]:
 
 
 def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A DataFrame from a driver-side result whose size is bounded by levels or parameters."""
-    return spark.createDataFrame(rows, schema)
+    """A DataFrame from a driver-side result whose size is bounded by levels or parameters.
+
+    NumPy scalars become Python values and NaN becomes null.
+    """
+    return spark.createDataFrame([tuple(_plain(v) for v in row) for row in rows], schema)
+
+
+def _plain(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_plain(x) for x in v]
+    if isinstance(v, np.bool_):
+        return bool(v)
+    if isinstance(v, np.integer):
+        return int(v)
+    if isinstance(v, (float, np.floating)):
+        v = float(v)
+        return None if math.isnan(v) else v
+    return v
 
 
 def covariance_from_moments(n: float, sums: np.ndarray, cross: np.ndarray, ddof: int = 1) -> np.ndarray:
