@@ -19,3 +19,17 @@ def dense_index(df: DataFrame, column: str, index_name: str = "idx") -> DataFram
     indexed = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
     schema = StructType([StructField(column, field.dataType, True), StructField(index_name, LongType(), False)])
     return df.sparkSession.createDataFrame(indexed, schema).withColumn(index_name, F.col(index_name).cast("int"))
+
+
+def rank_index(df: DataFrame, column: str, index_name: str = "rank") -> DataFrame:
+    """(column, rank) with rank = 0..n-1 in ascending order of the distinct values of ``column``.
+
+    The values are range-partitioned and sorted by Spark, then numbered with a
+    distributed zipWithIndex: partition sizes are counted first, and each
+    partition numbers its own rows from its offset, so no task holds all keys.
+    """
+    distinct = df.select(column).distinct().orderBy(column)
+    field = distinct.schema.fields[0]
+    indexed = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
+    schema = StructType([StructField(column, field.dataType, True), StructField(index_name, LongType(), False)])
+    return df.sparkSession.createDataFrame(indexed, schema)
