@@ -33,3 +33,27 @@ def rank_index(df: DataFrame, column: str, index_name: str = "rank") -> DataFram
     indexed = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
     schema = StructType([StructField(column, field.dataType, True), StructField(index_name, LongType(), False)])
     return df.sparkSession.createDataFrame(indexed, schema)
+
+
+def rank_within(df: DataFrame, group: str, order: list, index_name: str = "rank") -> DataFrame:
+    """``df`` with ``index_name`` = 0-based position of each row within its ``group`` by ``order``.
+
+    Rows are sorted globally by (group, order) with a range partitioning and
+    numbered by a distributed zipWithIndex; each group's offset is the count
+    of rows in earlier groups (a table with one row per group). No window or
+    task ever holds a whole group, so a group with a third of all rows is fine.
+    """
+    spark = df.sparkSession
+    cols = df.columns
+    ordered = df.orderBy(group, *order)
+    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
+    fields = list(ordered.schema.fields) + [StructField("_global", LongType(), False)]
+    numbered = spark.createDataFrame(indexed, StructType(fields))
+    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).orderBy(group).collect()
+    offsets, total = [], 0
+    for r in counts:
+        offsets.append((r[group], total))
+        total += r["_n"]
+    offset_table = spark.createDataFrame(offsets, StructType([df.schema[group], StructField("_offset", LongType())]))
+    return numbered.join(F.broadcast(offset_table), group).select(
+        *cols, (F.col("_global") - F.col("_offset")).alias(index_name))
