@@ -1,18 +1,20 @@
 """Token ids of whole texts from a saved word-level tokenizer, with every frequent word encoded once per worker.
 
 The tokenizer drops white space and never merges across it, so a text's ids are the ids of its space-separated
-pieces in order. Pieces already seen come from a bounded dictionary as packed bytes; new plain words are encoded
-together in one call and told apart by their end-of-word tokens.
+pieces in order. Pieces already seen come from a bounded dictionary as packed bytes; the letters of new words are
+encoded together in one call and told apart by their end-of-word tokens.
 """
 
 from __future__ import annotations
 
 import os
-from itertools import chain
+import re
+from itertools import chain, filterfalse
 
 import numpy as np
 
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 2_000_000
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _LOADED: dict = {}
 
 
@@ -36,38 +38,31 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {"": b""}
 
     def _learn(self, pieces: set[str]) -> None:
-        """Add the ids of new pieces. Latin letters, or letters and one final mark, are one or two tokenizer words."""
-        plain, odd = [], []
-        for piece in pieces:
-            if piece.isalpha() and max(piece) < "Ā":
-                plain.append((piece, 1))
-            elif piece[-1:] in ".,;:!?" and piece[:-1].isalpha() and max(piece) < "Ā":
-                plain.append((piece, 2))
-            else:
-                odd.append(piece)
-        if plain:
-            ids = np.array(self.model.encode(" ".join(p for p, _ in plain), add_special_tokens=False).ids, dtype="<u4")
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            last = np.cumsum([n for _, n in plain])
-            if len(ends) == last[-1]:
-                data, before = ids.tobytes(), 0
-                for (piece, _), end in zip(plain, (4 * ends[last - 1]).tolist()):
-                    self.known[piece] = data[before:end]
-                    before = end
-            else:
-                odd += [p for p, _ in plain]
-        if odd:
-            for piece, found in zip(odd, self.model.encode_batch(odd, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+        """Add the ids of new pieces. Letters with final marks are put together from lower-case letters and marks."""
+        parts = {piece: (m[1].lower(), m[2]) for piece in pieces if (m := PLAIN.fullmatch(piece))}
+        letters = list({core for core, _ in parts.values()}.difference(self.known))
+        ids = np.array(self.model.encode(" ".join(letters), add_special_tokens=False).ids, dtype="<u4")
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        odd = pieces.difference(parts).union(mark for _, mark in parts.values()).difference(self.known)
+        if len(ends) == len(letters):
+            data, ends = ids.tobytes(), [0, *(4 * ends).tolist()]
+            self.known.update(zip(letters, (data[a:b] for a, b in zip(ends, ends[1:]))))
+        else:
+            odd = odd.union(letters)
+        odd = list(odd)
+        for piece, found in zip(odd, self.model.encode_batch_fast(odd, add_special_tokens=False)):
+            self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+        for piece, (core, mark) in parts.items():
+            self.known[piece] = self.known[core] + self.known[mark]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
         out: list[bytes] = []
-        for low in range(0, len(texts), 64):
-            split = [(t or "").replace("\n", " ").split(" ") for t in texts[low:low + 64]]
+        for low in range(0, len(texts), 256):
+            split = [(t or "").replace("\n", " ").split(" ") for t in texts[low:low + 256]]
             if len(self.known) > CACHE_WORDS:
                 self.known = {"": b""}
-            new = set(chain.from_iterable(split)).difference(self.known)
+            new = set(filterfalse(self.known.__contains__, chain.from_iterable(split)))
             if new:
                 self._learn(new)
             out += [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
