@@ -25,7 +25,7 @@ from cohortkit.llm.text_blocks import arrow_map
 from cohortkit.llm.word_tokens import slices, tokenizer_file
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 6 << 20
 _RUNS = re.compile(r"(?<=[^\s])(?= )")
 # White space before a space: there the pattern may take both as one token.
 _DOUBLE = [chr(c) + " " for c in (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
@@ -91,7 +91,7 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None, ranks: str = "byte
 
         for batch in batches:
             own = batch.column(0).to_pylist()
-            for row, some in slices(batch.column(1)):
+            for row, some in slices(batch.column(1), 2 << 20):
                 keys += own[row:row + len(some)]
                 texts += some
                 size += sum(map(len, filter(None, some)))

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm import (byte_bpe, chat, main_text, minhash, packing, quality, substrings, token_files, vector_graph,
                            warc)
-from cohortkit.llm.text_blocks import arrow_map
 from cohortkit.session import scratch_path
 from cohortkit.sources.tables import read_table
 
@@ -37,14 +33,7 @@ def token_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
     manifest = token_files.write_token_files(docs, scratch_path(spark, "token-files"))
 
-    def digest(batch):
-        data = [x.as_buffer() for x in batch.column(2)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array([len(x) // 4 for x in data], pa.int64()),
-             pa.array([zlib.crc32(x) for x in data], pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return arrow_map(token_files.read_token_files(spark, manifest), digest,
-                     "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return token_files.read_token_files(spark, manifest, with_ids=False)
 
 
 def line_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ as a unary bit vector, about 2 + log2(u/n) bits a value; position i is read with
 from __future__ import annotations
 
 import struct
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.storage import create, fresh_name, open_input
 from cohortkit.llm.text_blocks import arrow_map
-from cohortkit.llm.word_tokens import loaded, slices, tokenizer_file
+from cohortkit.llm.word_tokens import loaded, release, slices, tokenizer_file
 
 FOOTER = struct.Struct("<8sQQQQQ")  # magic, bytes an id, ids, documents, documents without an id, bytes of boundaries
 MAGIC = b"EFTOKENS"
@@ -111,6 +112,7 @@ def write_token_files(docs: DataFrame, folder: str, files: int | None = None, en
                                              names=["doc_id", "ids", "place"])
 
     def write(batches):
+        release()
         stream, lengths, keys, nulls, place = None, [], [], 0, 0
         for batch in batches:
             if not batch.num_rows:
@@ -163,16 +165,22 @@ def read_file(path: str, group: int = 4 << 20):
             row = stop
 
 
-def read_token_files(spark: SparkSession, manifest: list[dict]) -> DataFrame:
-    """The documents of written files: doc_id, start (ids of all documents before it) and ids (32-bit, packed)."""
+def read_token_files(spark: SparkSession, manifest: list[dict], with_ids: bool = True) -> DataFrame:
+    """The documents of written files: doc_id, start (ids of all documents before it), n_tokens, ids_crc32 (of the ids
+    as little-endian 32-bit integers) and, unless left out, the ids in that form."""
     def read(batch):
+        release()
         for path, first in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             for keys, starts, ids in read_file(path):
-                data = ids.astype("<u4").tobytes()
+                data = memoryview(ids.astype("<u4").tobytes())
                 cut = (4 * (starts - starts[0])).tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.int64()), pa.array(starts[:-1] + first),
-                     pa.array([data[a:b] for a, b in zip(cut, cut[1:])], pa.binary())], names=["doc_id", "start", "ids"])
+                parts = [data[a:b] for a, b in zip(cut, cut[1:])]
+                columns = {"doc_id": pa.array(keys, pa.int64()), "start": pa.array(starts[:-1] + first),
+                           "n_tokens": pa.array(np.diff(starts)), "ids_crc32": pa.array([zlib.crc32(p) for p in parts])}
+                if with_ids:
+                    columns["ids"] = pa.array([bytes(p) for p in parts], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
     files = spark.createDataFrame([(m["path"], m["first"]) for m in manifest], "path string, first long")
-    return arrow_map(files.repartition(max(1, len(manifest))), read, "doc_id long, start long, ids binary")
+    return arrow_map(files.repartition(max(1, len(manifest))), read,
+                     "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids)
