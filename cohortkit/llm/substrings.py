@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from cohortkit.llm.fm_index import FMIndex, repeated_ranges
 from cohortkit.llm.text_blocks import Block, arrow_map, blocks, mix, run_hashes
 from cohortkit.plans.common import materialize
+from cohortkit.session import scratch_path
 
-ANCHOR = 8
+ANCHOR = 6
 WORD_BYTES = 5
 HOT_ANCHOR = 10_000
 SHARD_SEGMENTS = 25_000
@@ -130,7 +131,10 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 
     texts = docs.join(wanted, "text_key").dropDuplicates(["text_key"])
     found = candidate_segments(texts, window).withColumn("segment", F.xxhash64("words"))
-    found = materialize(found)
+    # Neighbouring segments of a text overlap, so a compressed table is a third of a checkpoint's size.
+    path = scratch_path(docs.sparkSession, "segments")
+    found.write.option("compression", "zstd").parquet(path)
+    found = docs.sparkSession.read.parquet(path)
     distinct = found.groupBy("shard_key", "segment").agg(F.first("words").alias("words"), F.count(F.lit(1)).alias("n"))
 
     def search(table: pa.Table) -> pa.Table:
