@@ -22,8 +22,9 @@ from cohortkit.llm.text_blocks import arrow_map
 from cohortkit.plans.common import materialize
 from cohortkit.session import ship_package
 
-CLUSTER_VECTORS, OVERLAP = 1_500, 3
+CLUSTER_VECTORS, OVERLAP = 400, 3
 CANDIDATES, DEGREE, ALPHA, STEPS = 64, 24, 1.2, 12
+VISITED = 200_000  # neighbours looked at together, which bounds a task's memory
 RETURNED = 8  # so many of a vector's first neighbours also point back to it, so that every vector can be reached
 
 
@@ -108,12 +109,14 @@ def search_range(x: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, lea
 
     def visit(who: np.ndarray, where: np.ndarray) -> None:
         opened[who, where] = True
-        who, where = np.repeat(who, neighbours.shape[1]), neighbours[where].ravel()
-        fresh = where >= 0
-        fresh[fresh] = near[who[fresh], where[fresh]] == -np.inf
-        code = np.unique(who[fresh] * n + where[fresh])
-        who, where = code // n, code % n
-        near[who, where] = np.einsum("ij,ij->i", x[queries[who]], x[where])
+        size = max(1, VISITED // neighbours.shape[1])
+        for low in range(0, len(who), size):
+            a, b = np.repeat(who[low:low + size], neighbours.shape[1]), neighbours[where[low:low + size]].ravel()
+            fresh = b >= 0
+            fresh[fresh] = near[a[fresh], b[fresh]] == -np.inf
+            code = np.unique(a[fresh] * n + b[fresh])
+            a, b = code // n, code % n
+            near[a, b] = np.einsum("ij,ij->i", x[queries[a]], x[b])
 
     near[rows, medoid] = x[queries] @ x[medoid]
     near[rows, queries] = 1.0
