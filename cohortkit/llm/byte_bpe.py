@@ -3,7 +3,7 @@
 Texts are cut where a space follows a non-space; the split pattern of such vocabularies always breaks there, so each
 piece (a word with its leading space) can be encoded by itself. Documents travel in compressed chunks. Every chunk
 lists its distinct words by hash bucket, one task per bucket encodes each distinct word of the corpus once, the ids go
-back to the chunks that hold the word, and each chunk puts them in place by position. A frequent word therefore costs
+back to the chunks in the order in which they asked, and each chunk puts them in place by position. A frequent word therefore costs
 one entry a chunk, however often it occurs, and no task sees all words.
 """
 
@@ -25,7 +25,7 @@ from cohortkit.llm.text_blocks import arrow_map
 from cohortkit.llm.word_tokens import slices, tokenizer_file
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 8 << 20
 _RUNS = re.compile(r"(?<=[^\s])(?= )")
 # White space before a space: there the pattern may take both as one token.
 _DOUBLE = [chr(c) + " " for c in (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
@@ -47,6 +47,17 @@ def words_of(text: str) -> list[str]:
     return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
 
 
+def word_shares(texts: pa.Array, buckets: int) -> list[list[str]]:
+    """The distinct words of texts by hash bucket, each bucket's in order of first appearance."""
+    words: dict[str, None] = {}
+    for _, some in slices(texts):
+        words.update(dict.fromkeys(chain.from_iterable(words_of(t) for t in some if t)))
+    shares: list[list[str]] = [[] for _ in range(buckets)]
+    for word in words:
+        shares[zlib.crc32(word.encode()) % buckets].append(word)
+    return shares
+
+
 def _packed(**columns: pa.Array) -> bytes:
     sink = pa.BufferOutputStream()
     batch = pa.RecordBatch.from_pydict(columns)
@@ -103,14 +114,7 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None, ranks: str = "byte
 
     def list_words(batch):
         for chunk, payload in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            texts = _unpacked(payload).column("text")
-            words: set[str] = set()
-            for _, some in slices(texts):
-                words.update(chain.from_iterable(words_of(t) for t in some if t))
-            shares: list[list[str]] = [[] for _ in range(buckets)]
-            for word in words:
-                shares[zlib.crc32(word.encode()) % buckets].append(word)
-            for bucket, share in enumerate(shares):
+            for bucket, share in enumerate(word_shares(_unpacked(payload).column("text"), buckets)):
                 if share:
                     yield pa.RecordBatch.from_pydict({
                         "bucket": pa.array([bucket], pa.int32()), "chunk": pa.array([chunk]),
@@ -119,25 +123,23 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None, ranks: str = "byte
     def encode_bucket(_: tuple[pa.Scalar, ...], asked: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = encoding(table.value, pattern), {}
         for batch in asked:
-            for chunk, words in zip(batch.column("chunk").to_pylist(), batch.column("words").to_pylist()):
+            for bucket, chunk, words in zip(*(batch.column(c).to_pylist() for c in ("bucket", "chunk", "words"))):
                 share = _unpacked(words).column(0).to_pylist()
                 for word in set(share).difference(known):
                     known[word] = np.array(model.encode_ordinary(word), "<u4").tobytes()
-                answer = _packed(word=pa.array(share), ids=pa.array([known[w] for w in share], pa.binary()))
-                yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk]), "answer": pa.array([answer], pa.binary())})
+                answer = _packed(ids=pa.array([known[w] for w in share], pa.binary()))
+                yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk]), "bucket": pa.array([bucket], pa.int32()),
+                                                  "answer": pa.array([answer], pa.binary())})
 
     def assemble(_, chunks: pa.Table, answers: pa.Table) -> pa.Table:
-        ids: dict[str, bytes] = {}
-        for answer in answers.column("answer"):
-            part = _unpacked(answer.as_py())
-            ids.update(zip(part.column(0).to_pylist(), part.column(1).to_pylist()))
-        keys, out = [], []
-        for payload in chunks.column("payload"):
-            part = _unpacked(payload.as_py())
-            keys += part.column(0).to_pylist()
-            for _, some in slices(part.column(1)):
-                out += [b"".join(map(ids.__getitem__, words_of(t))) if t else b"" for t in some]
-        return pa.table({"doc_id": pa.array(keys, pa.int64()), "ids": pa.array(out, pa.binary())})
+        part = _unpacked(chunks.column("payload")[0].as_py())
+        shares, ids = word_shares(part.column(1), buckets), {}
+        for bucket, answer in zip(answers.column("bucket").to_pylist(), answers.column("answer")):
+            ids.update(zip(shares[bucket], _unpacked(answer.as_py()).column(0).to_pylist(), strict=True))
+        out = []
+        for _, some in slices(part.column(1)):
+            out += [b"".join(map(ids.__getitem__, words_of(t))) if t else b"" for t in some]
+        return pa.table({"doc_id": part.column(0), "ids": pa.array(out, pa.binary())})
 
     from cohortkit.session import ship_package
 
@@ -145,7 +147,7 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None, ranks: str = "byte
     chunks = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
               .mapInArrow(pack, "chunk long, payload binary").repartition(parts, "chunk"))
     asked = arrow_map(chunks, list_words, "bucket int, chunk long, words binary")
-    answers = asked.groupBy("bucket").applyInArrow(encode_bucket, "chunk long, answer binary")
+    answers = asked.groupBy("bucket").applyInArrow(encode_bucket, "chunk long, bucket int, answer binary")
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(assemble, "doc_id long, ids binary")
 
 

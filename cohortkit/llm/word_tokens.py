@@ -13,7 +13,7 @@ from itertools import chain, filterfalse
 
 import numpy as np
 
-CACHE_WORDS = 2_000_000
+CACHE_WORDS = 1_600_000
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _LOADED: dict = {}
 
@@ -78,11 +78,6 @@ def loaded(definition: str) -> WordTokenizer:
     return _LOADED[key]
 
 
-def release() -> None:
-    """Free the worker's tokenizer and word dictionary, for tasks that follow in the same worker and need memory."""
-    _LOADED.clear()
-
-
 def slices(texts, size: int = 4 << 20):
     """(row, texts) of an Arrow string column in runs of about ``size`` bytes, as Python strings."""
     import pyarrow.compute as pc
