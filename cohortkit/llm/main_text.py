@@ -28,6 +28,7 @@ RAW = set("script style textarea title noscript iframe template xmp".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span "
              "strike strong sub sup time tt u var wbr label".split())
 SKIPPED = RAW | set("head nav aside form button select option svg canvas object audio video dialog menu footer".split())
+HEAD_PARTS = set("title style script meta link base noscript template".split())
 ROLES = set("navigation banner contentinfo complementary search form alert alertdialog dialog menu menubar toolbar".split())
 BOILERPLATE = set("ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar comment "
                   "comments disqus cookie cookies consent gdpr notice notices notification newsletter subscribe subscription "
@@ -84,13 +85,15 @@ def parse(page: str) -> tuple[Element, list[Element]]:
             close({"p"}, {"table", "td", "th", "article", "section", "div", "main", "body", "li", "blockquote"})
         if tag in CLOSED_BY:
             close(*CLOSED_BY[tag])
+        if tag not in HEAD_PARTS:
+            close({"head"}, {"body"})
         element = Element(tag, match[3], at)
         at.parts.append(element)
         elements.append(element)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, position)
             position = end.end() if end else len(page)
-        elif tag not in VOID and not match[3].rstrip().endswith("/"):
+        elif tag not in VOID:
             at = element
     at.parts.append(page[position:])
     return root, elements

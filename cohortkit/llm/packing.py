@@ -126,7 +126,7 @@ def empty_one(lengths: np.ndarray, bins: np.ndarray, space: np.ndarray, capacity
             space[source] = -1
             return True
         if not (_move(lengths, bins, space, source, own) or _exchange(lengths, bins, space, source, own)
-                or _exchange_two(lengths, bins, space, source, own)):
+                or _exchange_two(lengths, bins, space, source, own) or _gather_space(lengths, bins, space, source)):
             return False
 
 
@@ -149,19 +149,30 @@ def _move(lengths, bins, space, source, own) -> bool:
     return False
 
 
-def _exchange(lengths, bins, space, source, own) -> bool:
-    """One document for a shorter one elsewhere, carrying over as many tokens as possible."""
+def _exchange(lengths, bins, space, source, own, spared: int = -1) -> bool:
+    """One document for a shorter one elsewhere (not in ``spared``), carrying over as many tokens as possible."""
     best, pick = 0, None
-    others = np.flatnonzero((bins != source) & (space[bins] > 0))
+    others = np.flatnonzero((bins != source) & (bins != spared) & (space[bins] > 0))
     for i in own.tolist():
         gain = lengths[i] - lengths[others]
-        gain = np.where(gain <= space[bins[others]], gain, 0)
+        room = space[bins[others]]
+        gain = np.where((gain <= room) & (room - gain < space[source]), gain, 0)
         if len(gain) and gain.max() > best:
             j = int(np.argmax(gain))
             best, pick = int(gain[j]), (i, int(others[j]))
     return pick is not None and _shift(lengths, bins, space, source, int(bins[pick[1]]), [pick[0]], [pick[1]])
 
 
+def _gather_space(lengths, bins, space, source) -> bool:
+    """An exchange between two other underfull bins that leaves the fuller one fuller than either was."""
+    for other in np.argsort(-space, kind="stable").tolist():
+        if space[other] <= 0:
+            return False
+        if other != source and _exchange(lengths, bins, space, other, np.flatnonzero(bins == other), source):
+            return True
+    return False
+
+
 def _exchange_two(lengths, bins, space, source, own) -> bool:
     """Two documents for one elsewhere, or one for two neighbours (by length) of the same bin."""
     others = np.flatnonzero((bins != source) & (space[bins] > 0))
