@@ -29,7 +29,7 @@ def session_ingest(spark: SparkSession, stream: DataFrame, folder: str, buckets:
             events = store.read(touched)
             sessions = sessions_from_events(events.drop("batch_id")) \
                 .withColumn("part", F.pmod(F.xxhash64("session_key"), F.lit(buckets)).cast("int"))
-            overwrite_partitions(sessions, f"{folder}/sessions")
+            overwrite_partitions(sessions, f"{folder}/sessions", "session_key")
 
     run_stream(stream, handle, f"{folder}/checkpoint", "session-ingest")
     return spark.read.parquet(f"{folder}/sessions").drop("part")
@@ -51,7 +51,7 @@ def hourly_traffic(spark: SparkSession, stream: DataFrame, folder: str) -> DataF
             traffic = events.groupBy("part", F.date_trunc("hour", "event_ts").alias("hour"), "page").agg(
                 F.count(F.lit(1)).alias("views"), F.count_distinct("session_key").alias("sessions"),
                 F.count_if(F.col("page") == "Buy").alias("buys"))
-            overwrite_partitions(traffic, f"{folder}/traffic")
+            overwrite_partitions(traffic, f"{folder}/traffic", "page")
 
     run_stream(stream, handle, f"{folder}/checkpoint", "hourly-traffic")
     return spark.read.parquet(f"{folder}/traffic").select("hour", "page", "views", "sessions", "buys")

@@ -55,7 +55,7 @@ class EventStore:
         of the same batch after a failure treats its own stored rows as new
         (so the drop counts repeat exactly) and does not append them twice.
         """
-        raw = batch.select(*EVENT_COLUMNS).persist()
+        raw = batch.select(*EVENT_COLUMNS).withColumn("event_ts", F.col("event_ts").cast("timestamp")).persist()
         canon = raw.withColumn("page", canonical_page(F.col("page")))
         counts = raw.agg(F.count(F.lit(1)).alias("rows"),
                          F.count_if(F.col("page").isNull()).alias("null_page"),
@@ -75,7 +75,7 @@ class EventStore:
             fresh = kept.persist()
             to_append = fresh
         n_fresh = fresh.count()
-        to_append.write.mode("append").partitionBy("part").parquet(self.path)
+        by_part(to_append, "event_id").write.mode("append").partitionBy("part").parquet(self.path)
         kept_rows = counts["rows"] - counts["null_page"] - counts["unknown_page"]
         drops = {"duplicate": kept_rows - n_fresh, "null_page": counts["null_page"],
                  "unknown_page": counts["unknown_page"]}
@@ -87,9 +87,14 @@ class EventStore:
         return self.spark.read.parquet(self.path).filter(F.col("part").isin(parts))
 
 
-def overwrite_partitions(df: DataFrame, path: str) -> None:
+def by_part(df: DataFrame, key: str, files: int = 4) -> DataFrame:
+    """Rows clustered so that each ``part`` is written as at most ``files`` files, by a hash of ``key``."""
+    return df.repartition("part", F.pmod(F.xxhash64(key), F.lit(files)))
+
+
+def overwrite_partitions(df: DataFrame, path: str, key: str) -> None:
     """Replace exactly the ``part`` partitions present in ``df`` (dynamic partition overwrite)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+    by_part(df, key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
 
 
 def record_drops(spark: SparkSession, path: str, batch_id: int, drops: dict) -> None:
