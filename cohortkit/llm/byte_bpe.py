@@ -61,7 +61,7 @@ def word_shares(texts: pa.Array, buckets: int) -> list[list[str]]:
 def _packed(**columns: pa.Array) -> bytes:
     sink = pa.BufferOutputStream()
     batch = pa.RecordBatch.from_pydict(columns)
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
