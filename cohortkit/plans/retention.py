@@ -9,6 +9,7 @@ back to the rows as a broadcast of a table whose size is fixed by the levels.
 from __future__ import annotations
 
 import itertools
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,3 +162,26 @@ def retention_network(spark: SparkSession, root: str) -> DataFrame:
     test = load_answers(spark, root, cohort="test")
     return test.join(F.broadcast(patterns), ["fuse", "plea", "atti"]).select(
         "resp_id", F.col("comm").alias("actual"), "predicted", "p_low", "p_med", "p_high")
+
+
+def commitment_prediction_auc(spark: SparkSession, root: str) -> DataFrame:
+    """How well the network's chance of each comm state separates every pair of actual classes of test respondents.
+
+    Under the default arcs that chance depends on atti alone, so the (cohort, atti, comm) counts hold all that is needed.
+    """
+    cells = load_answers(spark, root, cohort=None).groupBy("cohort", "atti", "comm").agg(F.count(F.lit(1)).alias("n")).collect()
+    count = {(r["cohort"], r["atti"], r["comm"]): r["n"] for r in cells}
+    rows = []
+    for state in STATES:
+        chance = {}
+        for atti in STATES:
+            seen = sum(count.get(("train", atti, s), 0) for s in STATES)
+            chance[atti] = Fraction(count.get(("train", atti, state), 0), seen) if seen else Fraction(1, len(STATES))
+        for a, b in itertools.combinations(STATES, 2):
+            of_a, of_b = ({t: count.get(("test", t, c), 0) for t in STATES} for c in (a, b))
+            pairs = sum(of_a.values()) * sum(of_b.values())
+            wins = sum(of_a[s] * of_b[t] * (1 + (chance[s] > chance[t]) - (chance[s] < chance[t]))
+                       for s in STATES for t in STATES)
+            auc = max(wins, 2 * pairs - wins) / (2 * pairs) if pairs else None
+            rows.append((state, a, b, auc, sum(of_a.values()), sum(of_b.values())))
+    return small_frame(spark, rows, "state string, class_a string, class_b string, auc double, n_a bigint, n_b bigint")

@@ -136,3 +136,13 @@ def test_retention_network_laws(spark, sf001):
     accuracy = np.mean([r.actual == r.predicted for r in rows])
     share = _train_frame(sf001).comm.value_counts(normalize=True).max()
     assert accuracy >= share - 0.02
+
+
+def test_commitment_auc_equals_comparing_all_pairs(spark, sf001):
+    rows = rt.load_answers(spark, sf001, cohort=None).collect()
+    train, test = [r for r in rows if r.cohort == "train"], [r for r in rows if r.cohort == "test"]
+    for got in rt.commitment_prediction_auc(spark, sf001).collect():
+        chance = {a: sum(r.comm == got.state for r in train if r.atti == a) / sum(r.atti == a for r in train) for a in rt.STATES}
+        first, second = ([chance[r.atti] for r in test if r.comm == c] for c in (got.class_a, got.class_b))
+        share = sum((x > y) + 0.5 * (x == y) for x in first for y in second) / (len(first) * len(second))
+        assert abs(got.auc - max(share, 1 - share)) < 1e-12 and (got.n_a, got.n_b) == (len(first), len(second))
