@@ -184,7 +184,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85, extra: li
 
     grouped = materialize(table.drop("bands").join(links.withColumnRenamed("node", "set_key"), "set_key", "left")
                           .withColumn("group_key", F.coalesce("root", "set_key")).drop("root", "set_key"))
-    heads = grouped.where("group_key IS NOT NULL").groupBy("group_key").agg(F.min("doc_id").alias("smallest"))
+    # Written out, so that the join below meets plain shuffles on both sides and can split a group of very many copies.
+    heads = materialize(grouped.where("group_key IS NOT NULL").groupBy("group_key").agg(
+        F.min("doc_id").alias("smallest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     return grouped.join(heads, "group_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("smallest", "doc_id"), F.lit(True)).alias("kept"), "group_key", *(extra or []))
