@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm.text_blocks import Block, arrow_map, blocks, mix, run_hashes, scan, text_column
 from cohortkit.plans.common import materialize
 
-SYMBOLS = b"[#*$%&|<>]"
+SYMBOLS = b"#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 

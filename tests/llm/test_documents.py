@@ -19,7 +19,7 @@ BASE = " ".join(f"w{i}" for i in range(60))
 # Made-up texts: copies, near copies, a shared passage, repetition, nulls and odd white space.
 TEXTS = [(1, BASE), (2, BASE), (3, BASE.replace("w0 ", "changed ")), (4, None), (5, ""), (5, "a b"), (6, " \t\n "),
          (7, "x " * 80), (8, "start " + " ".join(f"w{i}" for i in range(10, 50)) + " end"), (None, "Café  déjà\n\nvu, it's ## 12"),
-         (9, "A B"), (10, "one\ntwo\none\n\x0bthree <|endoftext|>"), (11, "long " * 9000), (12, BASE)]
+         (9, "[A] B"), (10, "one\ntwo\none\n\x0bthree <|endoftext|>"), (11, "long " * 9000), (12, BASE)]
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +120,7 @@ def test_quality_counts_and_boilerplate(spark, docs):
     by_id = {r.doc_id: r for r in quality.judge(docs).collect()}
     assert (by_id[7].n_words, by_id[7].n_repeat_words, by_id[7].kept) == (80, 80, False)
     assert (by_id[10].n_dup_lines, by_id[10].n_symbols, by_id[10].word_chars) == (1, 4, 27)
+    assert by_id[9].n_symbols == 0
     assert by_id[1].kept and by_id[12].kept and not by_id[4].kept
     line = " ".join(f"legal{i}x" for i in range(40))
     notice = " ".join(re.sub(r"\d+", lambda m: "abcdefghij"[int(m[0]) % 10] * (1 + int(m[0]) // 10), x) for x in line.split())
