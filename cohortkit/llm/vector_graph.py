@@ -23,6 +23,8 @@ from cohortkit.plans.common import materialize
 from cohortkit.session import ship_package
 
 CLUSTER_VECTORS, OVERLAP = 400, 3
+FAN, TASK_VECTORS = 1_000, 10_000
+REGION_MASK = 2**63 - 1  # cluster numbers are not negative
 CANDIDATES, DEGREE, ALPHA, STEPS = 64, 24, 1.2, 12
 VISITED = 200_000  # neighbours looked at together, which bounds a task's memory
 RETURNED = 8  # so many of a vector's first neighbours also point back to it, so that every vector can be reached
@@ -53,25 +55,51 @@ def matrix(column) -> np.ndarray:
     return np.frombuffer(b"".join(data), np.float64).reshape(len(data), -1)
 
 
-def assign(distinct: DataFrame, centres: dict[tuple, np.ndarray]) -> DataFrame:
-    """Each vector with the clusters (centre numbers of its label and length) it belongs to."""
-    shared = distinct.sparkSession.sparkContext.broadcast(centres)
+def nearest_centres(distinct: DataFrame) -> DataFrame:
+    """(key, clusters) of every row of ``distinct`` (key, label, unit): its OVERLAP nearest centres.
 
-    def run(batch):
-        clusters: list = [None] * batch.num_rows
-        groups: dict = {}
-        for i, (label, unit) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2))):
-            groups.setdefault((label, len(unit.as_buffer())), []).append(i)
-        for key, rows in groups.items():
-            near = matrix(batch.column(2).take(pa.array(rows))) @ shared.value[key][1].T
-            count = min(OVERLAP, near.shape[1])
-            best = np.sort(np.argpartition(-near, count - 1, axis=1)[:, :count], axis=1) + shared.value[key][0]
-            for i, found in zip(rows, best):
-                clusters[i] = found
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(clusters, pa.list_(pa.int64()))],
-                                         names=["key", "label", "unit", "copies", "clusters"])
-
-    return arrow_map(distinct, run, "key long, label string, unit binary, copies long, clusters array<long>")
+    One in CLUSTER_VECTORS vectors is a centre. The nearest are sought from the top down. At first a region holds all
+    vectors of one label and length. About FAN of a region's centres are drawn, and each vector moves on to the regions of
+    those nearest to it, until no region has more centres than that (or regions stop shrinking). A task compares TASK_VECTORS vectors with the
+    drawn centres of one region, so no table of centres is ever held whole.
+    """
+
+    def compare(part: pa.Table) -> pa.Table:
+        part = part.combine_chunks()
+        keys, drawn = part.column("key").to_numpy(), part.column("drawn").to_numpy()
+        own, centres = np.flatnonzero(~drawn), np.flatnonzero(drawn)
+        x, count = matrix(part.column("unit")), min(OVERLAP, len(centres))
+        if not count:
+            return pa.table({"key": keys, "cluster": part.column("region"), "near": np.zeros(len(keys))})
+        near, best = np.empty((len(own), count)), np.empty((len(own), count), np.int64)
+        for low in range(0, len(own), 1000):
+            cosines = x[own[low:low + 1000]] @ x[centres].T
+            best[low:low + 1000] = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
+            near[low:low + 1000] = np.take_along_axis(cosines, best[low:low + 1000], 1)
+        return pa.table({"key": np.repeat(keys[own], count), "cluster": keys[centres[best.ravel()]] & REGION_MASK,
+                         "near": near.ravel()})
+
+    is_centre = F.pmod("key", F.lit(CLUSTER_VECTORS)) == 0
+    placed = distinct.select("key", "unit", F.xxhash64("label", F.octet_length("unit")).bitwiseAND(F.lit(REGION_MASK)).alias("region"))
+    level, before = 0, None
+    while True:
+        regions = materialize(placed.groupBy("region").agg(
+            F.ceil(F.count(F.lit(1)) / F.lit(TASK_VECTORS)).alias("tasks"),
+            F.greatest(F.lit(1), F.ceil(F.count_if(is_centre) / F.lit(FAN))).alias("step")))
+        sized = placed.join(regions, "region")
+        asked = sized.select("region", F.pmod("key", "tasks").alias("task"), "key", "unit", F.lit(False).alias("drawn"))
+        drawn = sized.where(is_centre & (F.pmod(F.xxhash64("key", F.lit(level)), "step") == 0)).select(
+            "region", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"), "key", "unit",
+            F.lit(True).alias("drawn"))
+        found = asked.union(drawn).groupBy("region", "task").applyInArrow(compare, "key long, cluster long, near double")
+        ranked = found.groupBy("key", "cluster").agg(F.max("near").alias("near")).groupBy("key").agg(
+            F.sort_array(F.collect_list(F.struct("near", "cluster")), asc=False).alias("ranked"))
+        clusters = materialize(ranked.select("key", F.slice("ranked.cluster", 1, OVERLAP).alias("clusters")))
+        largest = regions.agg(F.max("step")).collect()[0][0] or 1
+        if largest == 1 or largest == before:
+            return clusters
+        placed = distinct.select("key", "unit").join(clusters, "key").select("key", "unit", F.explode("clusters").alias("region"))
+        level, before = level + 1, largest
 
 
 def pruned_neighbours(x: np.ndarray) -> np.ndarray:
@@ -149,20 +177,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     distinct = materialize(table.where("key IS NOT NULL").groupBy("key").agg(
         F.first("label").alias("label"), F.first("unit").alias("unit"), F.count(F.lit(1)).alias("copies")))
 
-    kinds = distinct.groupBy("label", F.octet_length("unit").alias("size"))
-    share = F.pmod(F.col("key"), F.lit(CLUSTER_VECTORS)) == 0
-    picked = distinct.where(share).select("label", "unit").union(
-        kinds.agg(F.min_by("unit", F.struct(F.xxhash64("key"), "key")).alias("unit")).select("label", "unit")).collect()
-    centres: dict[tuple, tuple[int, np.ndarray]] = {}
-    grouped: dict[tuple, list[bytes]] = {}
-    for r in sorted(picked, key=lambda r: (r["label"], bytes(r["unit"]))):
-        grouped.setdefault((r["label"], len(r["unit"])), []).append(bytes(r["unit"]))
-    first = 0
-    for key, units in grouped.items():
-        centres[key] = (first, np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1))
-        first += len(units)
-
-    members = materialize(assign(distinct.select("key", "label", "unit", "copies"), centres).select(
+    members = materialize(distinct.drop("label").join(nearest_centres(distinct), "key").select(
         "key", "unit", "copies", "clusters", F.explode("clusters").alias("cluster")))
 
     def build(part: pa.Table) -> pa.Table:

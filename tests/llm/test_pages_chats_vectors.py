@@ -6,6 +6,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 
 from cohortkit.llm import chat, main_text, vector_graph, warc
 from cohortkit.session import scratch_path
@@ -51,7 +52,11 @@ def test_main_text_leaves_out_boilerplate():
     assert main_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
-def test_vector_links_equal_all_pairs(spark):
+@pytest.mark.parametrize("fan, cluster", [(1_000, 400), (12, 20)])
+def test_vector_links_equal_all_pairs(spark, monkeypatch, fan, cluster):
+    monkeypatch.setattr(vector_graph, "FAN", fan)
+    monkeypatch.setattr(vector_graph, "CLUSTER_VECTORS", cluster)
+    monkeypatch.setattr(vector_graph, "TASK_VECTORS", 5 * cluster)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 16))
     x = np.concatenate([c + 0.08 * rng.normal(size=(40, 16)) for c in centres] + [rng.normal(size=(300, 16))])
@@ -60,7 +65,7 @@ def test_vector_links_equal_all_pairs(spark):
              (9003, [float("nan")] * 16, 0), (9004, x[0].tolist(), None), (9005, [1.0], 0), (9006, [], 1)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
     got = vector_graph.near_vectors(table)
-    assert vector_graph.audit_recall(table, got, every=1) >= 0.99
+    assert vector_graph.audit_recall(table, got, every=1) >= (0.99 if cluster == 400 else 0.9)
     found = {r.vec_id: r for r in got.collect()}
     unit = np.float32(x).astype(float)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
