@@ -1,19 +1,12 @@
 """Upper-tail probabilities of the chi-square, F and Student t distributions.
 
-These are evaluated only on aggregated statistics (a handful of rows), either
-on the driver or through the vectorised ``*_sf_col`` column functions.
+They are evaluated on the driver, on aggregated statistics (a handful of rows).
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
-
 _EPS = 1e-15
 _FPMIN = 1e-300
 
@@ -122,41 +115,3 @@ def t_two_sided(t: float | None, df: float | None) -> float | None:
     if t is None or df is None or df <= 0 or (isinstance(t, float) and math.isnan(t)):
         return None
     return beta_i(df / 2.0, 0.5, df / (df + t * t))
-
-
-def normal_two_sided(z: float) -> float:
-    return math.erfc(abs(z) / math.sqrt(2.0))
-
-
-def _vectorised(fn, *series: pd.Series) -> pd.Series:
-    out = [fn(*(None if (v is None or (isinstance(v, float) and np.isnan(v))) else float(v) for v in row))
-           for row in zip(*series)]
-    return pd.Series(out, dtype="float64")
-
-
-@pandas_udf(DoubleType())
-def _chi2_sf_udf(x: pd.Series, df: pd.Series) -> pd.Series:
-    return _vectorised(chi2_sf, x, df)
-
-
-@pandas_udf(DoubleType())
-def _f_sf_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
-    return _vectorised(f_sf, f, d1, d2)
-
-
-@pandas_udf(DoubleType())
-def _t_two_sided_udf(t: pd.Series, df: pd.Series) -> pd.Series:
-    return _vectorised(t_two_sided, t, df)
-
-
-def chi2_sf_col(x: Column, df: Column) -> Column:
-    """Column form of :func:`chi2_sf` (Arrow-batched; use on aggregated rows)."""
-    return _chi2_sf_udf(x.cast("double"), df.cast("double"))
-
-
-def f_sf_col(f: Column, d1: Column, d2: Column) -> Column:
-    return _f_sf_udf(f.cast("double"), d1.cast("double"), d2.cast("double"))
-
-
-def t_two_sided_col(t: Column, df: Column) -> Column:
-    return _t_two_sided_udf(t.cast("double"), df.cast("double"))

@@ -29,20 +29,6 @@ def clean_page_events(events: DataFrame) -> DataFrame:
             .filter(F.col("page").isNotNull()))
 
 
-def rejected_page_events(events: DataFrame) -> DataFrame:
-    """Count the rows a clean-up drops, by reason (duplicate, null page, unknown page)."""
-    total = events.groupBy().agg(F.count(F.lit(1)).alias("rows"),
-                                 F.count_distinct("event_id").alias("distinct_ids"))
-    distinct = events.dropDuplicates(["event_id"])
-    by_page = distinct.groupBy().agg(
-        F.count_if(F.col("page").isNull()).alias("null_page"),
-        F.count_if(F.col("page").isNotNull() & canonical_page(F.col("page")).isNull()).alias("unknown_page"))
-    joined = total.crossJoin(by_page)
-    return joined.select(F.stack(3, F.lit("duplicate"), F.col("rows") - F.col("distinct_ids"),
-                                 F.lit("null_page"), F.col("null_page"),
-                                 F.lit("unknown_page"), F.col("unknown_page")).alias("reason", "n_rows"))
-
-
 def sessions_from_events(clean: DataFrame) -> DataFrame:
     """One row per session: visitor, event count, ordered pages, outcome, first and last time.
 

@@ -1,59 +1,49 @@
-"""Key helpers: dense integer indices for arbitrary ids."""
+"""Row numbers over large tables: dense indices for arbitrary ids, global ranks and positions within groups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
+from cohortkit.operators.stats import small_frame
+from cohortkit.plans.common import materialize
 
-def dense_index(df: DataFrame, column: str, index_name: str = "idx") -> DataFrame:
-    """(column, idx) with idx = 0..n-1 over the distinct values of ``column``.
 
-    Uses a distributed zipWithIndex (one pass to count partitions, one to number
-    rows), so no single task sees all keys; models such as ALS that need 32-bit
-    ids get them from this mapping.
+def number_rows(ordered: DataFrame, index_name: str) -> DataFrame:
+    """``ordered`` with ``index_name`` = 0..n-1 in the order of its partitions and the rows in them.
+
+    Each partition numbers its own rows; the number of rows in earlier partitions is added from a table with one row a
+    partition. The numbered rows are checkpointed, so that a repeated task can't number them differently.
     """
-    distinct = df.select(column).distinct()
-    field = distinct.schema.fields[0]
-    indexed = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    schema = StructType([StructField(column, field.dataType, True), StructField(index_name, LongType(), False)])
-    return df.sparkSession.createDataFrame(indexed, schema).withColumn(index_name, F.col(index_name).cast("int"))
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", 33)
+    offsets, total = [], 0
+    for row in sorted(placed.groupBy(part.alias("part")).count().collect()):
+        offsets.append((row["part"], total))
+        total += row["count"]
+    starts = small_frame(ordered.sparkSession, offsets, "_part bigint, _offset bigint")
+    own = F.col("_place") - F.shiftleft(part, 33)
+    return placed.join(F.broadcast(starts), part == F.col("_part")).select(
+        *ordered.columns, (own + F.col("_offset")).alias(index_name))
 
 
-def rank_index(df: DataFrame, column: str, index_name: str = "rank") -> DataFrame:
-    """(column, rank) with rank = 0..n-1 in ascending order of the distinct values of ``column``.
+def dense_index(df: DataFrame, column: str, index_name: str = "idx") -> DataFrame:
+    """(column, idx) with idx = 0..n-1 over the distinct values of ``column``, for models that need 32-bit ids."""
+    return number_rows(df.select(column).distinct(), index_name).withColumn(index_name, F.col(index_name).cast("int"))
 
-    The values are range-partitioned and sorted by Spark, then numbered with a
-    distributed zipWithIndex: partition sizes are counted first, and each
-    partition numbers its own rows from its offset, so no task holds all keys.
-    """
-    distinct = df.select(column).distinct().orderBy(column)
-    field = distinct.schema.fields[0]
-    indexed = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    schema = StructType([StructField(column, field.dataType, True), StructField(index_name, LongType(), False)])
-    return df.sparkSession.createDataFrame(indexed, schema)
+
+def rank_index(df: DataFrame, column: str, index_name: str = "rank") -> DataFrame:
+    """(column, rank) with rank = 0..n-1 in ascending order of the distinct values of ``column`` (null first)."""
+    return number_rows(df.select(column).distinct().orderBy(column), index_name)
 
 
 def rank_within(df: DataFrame, group: str, order: list, index_name: str = "rank") -> DataFrame:
     """``df`` with ``index_name`` = 0-based position of each row within its ``group`` by ``order``.
 
-    Rows are sorted globally by (group, order) with a range partitioning and
-    numbered by a distributed zipWithIndex; each group's offset is the count
-    of rows in earlier groups (a table with one row per group). No window or
-    task ever holds a whole group, so a group with a third of all rows is fine.
+    Rows are numbered in one global sort by (group, order), and each group's first number is taken off. No window or
+    task ever holds a whole group, so a group with a third of all rows is fine. Rows without a group are one group.
     """
-    spark = df.sparkSession
-    cols = df.columns
-    ordered = df.orderBy(group, *order)
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
-    fields = list(ordered.schema.fields) + [StructField("_global", LongType(), False)]
-    numbered = spark.createDataFrame(indexed, StructType(fields))
-    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).orderBy(group).collect()
-    offsets, total = [], 0
-    for r in counts:
-        offsets.append((r[group], total))
-        total += r["_n"]
-    offset_table = spark.createDataFrame(offsets, StructType([df.schema[group], StructField("_offset", LongType())]))
-    return numbered.join(F.broadcast(offset_table), group).select(
-        *cols, (F.col("_global") - F.col("_offset")).alias(index_name))
+    numbered = number_rows(df.orderBy(group, *order), "_global")
+    firsts = numbered.groupBy(F.col(group).alias("_group")).agg(F.min("_global").alias("_first"))
+    return numbered.join(firsts, F.col(group).eqNullSafe(F.col("_group"))).select(
+        *df.columns, (F.col("_global") - F.col("_first")).alias(index_name))

@@ -12,7 +12,6 @@ import math
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from cohortkit.functions.dist import chi2_sf, f_sf
 
@@ -24,13 +23,6 @@ def row_mean(cols: list[str]) -> Column:
     return F.when(count > 0, total / count)
 
 
-def unpivot_numeric(df: DataFrame, ids: list[str], columns: list[str], name: str = "variable",
-                    value: str = "value") -> DataFrame:
-    """Long table (ids..., variable, value) of numeric columns, cast to double."""
-    casted = df.select(*ids, *[F.col(c).cast("double").alias(c) for c in columns])
-    return casted.unpivot(ids, columns, name, value)
-
-
 def contingency(df: DataFrame, row: str, col: str) -> list[tuple]:
     """(row level, column level, n) for every combination of observed levels, empty cells included."""
     counts = df.groupBy(row, col).agg(F.count(F.lit(1)).alias("n")).collect()
@@ -98,25 +90,6 @@ def oneway_anova(df: DataFrame, group: str, value: str, by: list[str] | None = N
     return out
 
 
-def top_levels(df: DataFrame, column: str, n: int) -> DataFrame:
-    """Levels of ``column`` whose count is at least that of the n-th commonest (ties kept).
-
-    Only the n largest counts reach the driver.
-    """
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("cnt"))
-    top = counts.orderBy(F.desc("cnt"), F.asc(column)).limit(n).collect()
-    if not top:
-        return counts.limit(0).select(column)
-    threshold = top[-1]["cnt"]
-    return counts.filter(F.col("cnt") >= threshold).select(column)
-
-
-def running_share(df: DataFrame, order: Column, value: str, by: list[str] | None = None) -> Column:
-    """Cumulative sum of ``value`` in ``order`` within ``by`` (for small tables such as score levels)."""
-    w = Window.partitionBy(*(by or [])).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(value).over(w)
-
-
 def cohen_kappa(cells: list[tuple], classes: list) -> tuple[float, float]:
     """Accuracy and unweighted Cohen kappa of (actual, predicted, n) cells."""
     total = sum(c[2] for c in cells)
@@ -148,9 +121,3 @@ def _plain(v):
         v = float(v)
         return None if math.isnan(v) else v
     return v
-
-
-def covariance_from_moments(n: float, sums: np.ndarray, cross: np.ndarray, ddof: int = 1) -> np.ndarray:
-    """Covariance matrix from n, column sums and the matrix of raw cross-products."""
-    mean = sums / n
-    return (cross - n * np.outer(mean, mean)) / (n - ddof)

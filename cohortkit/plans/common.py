@@ -26,10 +26,6 @@ def reference_sql(name: str) -> str:
     return "\n".join(lines)
 
 
-def available_sql() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
-
-
 def scalar_row(agg: DataFrame) -> Row:
     """Collect a one-row aggregate (a few numbers) to the driver."""
     return agg.collect()[0]
