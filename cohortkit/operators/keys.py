@@ -1,4 +1,4 @@
-"""Row numbers over large tables: dense indices for arbitrary ids, global ranks and positions within groups."""
+"""Row numbers over large tables: dense indices, global ranks, positions within groups, and the quantiles they give."""
 
 from __future__ import annotations
 
@@ -47,3 +47,18 @@ def rank_within(df: DataFrame, group: str, order: list, index_name: str = "rank"
     firsts = numbered.groupBy(F.col(group).alias("_group")).agg(F.min("_global").alias("_first"))
     return numbered.join(firsts, F.col(group).eqNullSafe(F.col("_group"))).select(
         *df.columns, (F.col("_global") - F.col("_first")).alias(index_name))
+
+
+def group_quantiles(df: DataFrame, group: str, value: str, chances: list[float], name: str = "q") -> DataFrame:
+    """(group, name) with the exact quantiles of ``value`` in each group, interpolated between neighbouring values.
+
+    They are read off at the values' positions, so no task holds all values of a group. Null values don't count; a
+    group without any others has no row.
+    """
+    ranked = rank_within(df.select(group, value).where(F.col(value).isNotNull()), group, [value], "_rank")
+    last = ranked.groupBy(F.col(group).alias("_of")).agg(F.max("_rank").alias("_last"))
+    parts = []
+    for chance in chances:
+        share = 1 - F.abs(F.col("_rank") - F.col("_last") * F.lit(chance))
+        parts.append(F.sum(F.when(share > 0, F.col(value) * share)))
+    return ranked.join(last, F.col(group).eqNullSafe(F.col("_of"))).groupBy(group).agg(F.array(*parts).alias(name))

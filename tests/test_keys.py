@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from cohortkit.operators.keys import dense_index, number_rows, rank_index, rank_within
+import numpy as np
+import pytest
+
+from cohortkit.operators.keys import dense_index, group_quantiles, number_rows, rank_index, rank_within
 
 ROWS = [(None if i % 50 == 0 else "big" if i % 5 else f"g{i % 3}", (i * 37) % 101, i) for i in range(400)]
 
@@ -24,3 +27,12 @@ def test_distinct_values_are_numbered_without_gaps(spark):
     assert {r.v: r["rank"] for r in rank_index(table, "v").collect()} == {v: k for k, v in enumerate(values)}
     assert sorted(r.idx for r in dense_index(table, "v").collect()) == list(range(len(values)))
     assert number_rows(table.where("id < 0"), "n").count() == 0
+
+
+def test_quantiles_equal_numpy(spark):
+    table = spark.createDataFrame([*ROWS, ("empty", None, 999), ("big", None, 998)], "g string, v int, id int").repartition(5)
+    chances = [0.0, 0.1, 0.5, 0.75, 1.0]
+    found = {r.g: r.q for r in group_quantiles(table, "g", "v", chances).collect()}
+    assert set(found) == {g for g, _, _ in ROWS}
+    for g, q in found.items():
+        assert q == pytest.approx(np.quantile([v for h, v, _ in ROWS if h == g], chances))
