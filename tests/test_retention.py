@@ -146,3 +146,25 @@ def test_commitment_auc_equals_comparing_all_pairs(spark, sf001):
         first, second = ([chance[r.atti] for r in test if r.comm == c] for c in (got.class_a, got.class_b))
         share = sum((x > y) + 0.5 * (x == y) for x in first for y in second) / (len(first) * len(second))
         assert abs(got.auc - max(share, 1 - share)) < 1e-12 and (got.n_a, got.n_b) == (len(first), len(second))
+
+
+def test_arc_strength_equals_counting(spark, sf001):
+    df = _train_frame(sf001)
+    rows = rt.network_arc_strength(spark, sf001).collect()
+    assert {(r.src, r.dst) for r in rows} == set(rt.DEFAULT_ARCS)
+    for r in rows:
+        others = [a for a, b in rt.DEFAULT_ARCS if b == r.dst and a != r.src]
+        assert r.g2 == pytest.approx(_g2(df, r.src, r.dst, others))
+        lost = -r.g2 / 2 + 2 * 2 * 3 ** len(others) / 2 * math.log(len(df))
+        assert r.bic_change == pytest.approx(lost)
+
+
+def test_constraint_skeleton_agrees_with_the_tests_it_rests_on(spark, sf001):
+    arcs = {frozenset((r.a, r.b)) for r in rt.network_constraint_learning(spark, sf001).collect()}
+    tests = rt.conditional_independence_tests(spark, sf001).collect()
+    for pair in map(frozenset, itertools.combinations(rt.VARIABLES, 2)):
+        own = [t for t in tests if {t.x, t.y} == pair]
+        if pair in arcs:
+            assert not any(t.independent for t in own if not t.given)
+        else:
+            assert any(t.independent for t in own)

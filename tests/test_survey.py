@@ -173,3 +173,18 @@ def test_satisfaction_paths(spark, sf001):
     rows = {r.rhs: r for r in survey.satisfaction_sem(spark, sf001).collect()}
     assert set(rows) == {"F1", "F2", "F3", "F4", "R2"}
     assert 0 < rows["R2"].estimate < 1
+
+
+def test_factors_reproduce_the_correlations(spark, sf001):
+    forms = survey.load_forms(spark, sf001).select(*survey.PERCEPTION).dropna().toPandas()
+    r = np.corrcoef(forms.to_numpy(dtype=float), rowvar=False)
+    left = []
+    for count in (1, 4):
+        rows = survey.exploratory_factors(spark, sf001, n_factors=count).collect()
+        loadings = np.zeros((len(survey.PERCEPTION), count))
+        for row in rows:
+            loadings[survey.PERCEPTION.index(row.item), int(row.factor[1:]) - 1] = row.loading
+            assert row.communality + row.uniqueness == pytest.approx(1.0)
+        rest = r - loadings @ loadings.T
+        left.append(np.abs(rest[~np.eye(len(r), dtype=bool)]).max())
+    assert left[1] < 0.1 and left[1] < left[0]
