@@ -4,8 +4,11 @@ Vectors of one label are dealt to the OVERLAP nearest of a set of centres. Every
 diverse neighbours: the closest, then those not much closer to a chosen neighbour than to the member itself. The
 neighbour lists that a vector gets in its clusters are united into one flat graph. It is searched with every vector: a
 greedy walk from the cluster's medoid and from the vector itself, then an expansion over everything within range.
-Whatever it finds is verified by its cosine in double precision, so no link below the threshold is made;
-``audit_recall`` measures how many links are found.
+Whatever it finds is verified by its cosine in double precision, so no link below the threshold is made.
+
+The links found join vectors into groups across cluster borders. A group may be far larger than a cluster, so its links are
+counted in blocks: every vector of a group is compared with all others of it. ``audit_recall`` measures how many links are
+found.
 
 Equal vectors are searched once and weighted by their number. Tasks return counts and component roots, never pairs.
 """
@@ -162,6 +165,43 @@ def search_range(x: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, lea
     return near >= least
 
 
+def count_links(groups: DataFrame, least: float) -> DataFrame:
+    """(key, links) of the rows of ``groups`` (root, key, unit, copies): copies of the group's other vectors within range.
+
+    Groups are dealt to tasks. A group of over TASK_VECTORS vectors is cut into blocks, and each pair of blocks is a task
+    of its own, so that no group has to fit into one.
+    """
+    spark = groups.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-groups.count() // TASK_VECTORS))
+    sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("n")).select("root", F.when(
+        F.col("n") > TASK_VECTORS, F.ceil(F.col("n") / F.lit(TASK_VECTORS / 2))).otherwise(1).cast("int").alias("cuts"))
+    dealt = (groups.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("key"), F.col("cuts")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+             .withColumn("task", F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("root"), F.lit(tasks)))
+                         .otherwise(F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other"))))
+             .select("task", "root", "key", "unit", "copies", (F.col("block") < F.col("other")).alias("first"),
+                     (F.col("block") > F.col("other")).alias("second")))
+
+    def compare(part: pa.Table) -> pa.Table:
+        part = part.sort_by("root").combine_chunks()
+        roots, copies = part.column("root").to_numpy(), part.column("copies").to_numpy()
+        first, second = part.column("first").to_numpy(), part.column("second").to_numpy()
+        links = np.zeros(len(roots), np.int64)
+        edges = np.r_[0, np.flatnonzero(roots[1:] != roots[:-1]) + 1, len(roots)]
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            x = matrix(part.column("unit").slice(a, b - a))
+            within = ~(first[a:b] | second[a:b])
+            for own, others in ((within, within), (first[a:b], second[a:b]), (second[a:b], first[a:b])):
+                own, others = np.flatnonzero(own), np.flatnonzero(others)
+                for low in range(0, len(own) if len(others) else 0, 256):
+                    rows = own[low:low + 256]
+                    near = (x[rows] @ x[others].T >= least) & (rows[:, None] != others)
+                    links[a + rows] += near @ copies[a + others]
+        return pa.table({"key": part.column("key"), "links": links})
+
+    return dealt.groupBy("task").applyInArrow(compare, "key long, links long").groupBy("key").agg(F.sum("links").alias("links"))
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     """Links between vectors of equal, non-null labels with a cosine of ``least`` or more.
 
@@ -177,8 +217,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     distinct = materialize(table.where("key IS NOT NULL").groupBy("key").agg(
         F.first("label").alias("label"), F.first("unit").alias("unit"), F.count(F.lit(1)).alias("copies")))
 
-    members = materialize(distinct.drop("label").join(nearest_centres(distinct), "key").select(
-        "key", "unit", "copies", "clusters", F.explode("clusters").alias("cluster")))
+    members = materialize(distinct.join(nearest_centres(distinct), "key").select(
+        "key", "unit", F.explode("clusters").alias("cluster")))
 
     def build(part: pa.Table) -> pa.Table:
         keys = part.column("key").to_numpy()
@@ -195,8 +235,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
 
     def search(part: pa.Table) -> pa.Table:
         part = part.combine_chunks()
-        keys, copies = part.column("key").to_numpy(), part.column("copies").to_numpy()
-        cluster, x, n = part.column("cluster")[0].as_py(), matrix(part.column("unit")), part.num_rows
+        keys, x, n = part.column("key").to_numpy(), matrix(part.column("unit")), part.num_rows
         order = np.argsort(keys)
         lists = part.column("near").to_pylist()
         neighbours = np.full((n, max(1, max(map(len, lists)))), -1)
@@ -204,31 +243,25 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
             at = order[np.minimum(np.searchsorted(keys, near, sorter=order), n - 1)]
             at = at[keys[at] == near]
             neighbours[i, :len(at)] = at
-        own = np.full((n, OVERLAP), -1)
-        for i, c in enumerate(part.column("clusters").to_pylist()):
-            own[i, :len(c)] = c
-        links, root = np.zeros(n, np.int64), np.arange(n)
+        root = np.arange(n)
         for low in range(0, n, 256):
+            if (root == root[0]).all() and n > 1:
+                break  # nothing is left to join
             queries = np.arange(low, min(n, low + 256))
             linked = search_range(x, neighbours, queries, least)
-            who, where = np.nonzero(linked)
-            for i in np.unique(who).tolist():
+            for i in np.flatnonzero(linked.any(axis=1)).tolist():
                 roots = np.unique(root[np.r_[queries[i], np.flatnonzero(linked[i])]])
                 if len(roots) > 1:
                     root[np.isin(root, roots)] = roots[0]
-            # A pair met in several clusters counts in the first that it shares.
-            a, b = own[queries[who]], own[where]
-            common = np.where((a[:, :, None] == b[:, None, :]) & (a[:, :, None] >= 0), a[:, :, None], np.iinfo(np.int64).max)
-            counted = common.min(axis=(1, 2)) == cluster
-            links[queries] += np.bincount(who[counted], copies[where[counted]], len(queries)).astype(np.int64)
-        return pa.table({"key": keys, "links": links, "head": keys[root]})
-
-    found = materialize(members.join(graph, "key").groupBy("cluster").applyInArrow(search, "key long, links long, head long"))
-    roots = connected_components(found.select("key", "head").where("key != head"))
-    per_key = (found.groupBy("key").agg(F.sum("links").alias("links"))
-               .join(roots.withColumnRenamed("node", "key"), "key", "left")
-               .join(distinct.select("key", "copies"), "key")
-               .select("key", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "key").alias("root")))
+        return pa.table({"key": keys, "head": keys[root]})
+
+    found = members.join(graph, "key").groupBy("cluster").applyInArrow(search, "key long, head long")
+    roots = connected_components(found.where("key != head")).withColumnRenamed("node", "key")
+    groups = materialize(distinct.drop("label").join(roots, "key"))
+    per_key = (distinct.select("key", "copies").join(groups.select("key", "root"), "key", "left")
+               .join(count_links(groups, least), "key", "left")
+               .select("key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                       F.coalesce("root", "key").alias("root")))
     joined = materialize(table.select("vec_id", "key").join(per_key, "key", "left"))
     heads = joined.where("root IS NOT NULL").groupBy("root").agg(F.min("vec_id").alias("smallest"))
     smallest = F.coalesce("smallest", "vec_id")

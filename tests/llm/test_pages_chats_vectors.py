@@ -74,3 +74,15 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, fan, cluster):
     assert found[0].n_links == near_first == found[9000].n_links and found[9000].component_id == 0
     assert all(found[i].n_links <= near[i].sum() + 1 for i in range(1, len(x)))
     assert all(found[i].n_links == 0 and found[i].kept for i in range(9001, 9007))
+
+
+def test_links_of_a_group_larger_than_many_clusters(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=64) + 0.22 * rng.normal(size=(10_500, 64))
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    got = vector_graph.near_vectors(table).cache()
+    assert vector_graph.audit_recall(table, got, every=50) >= 0.99
+    unit = np.float32(x).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    want = {i: int((unit @ unit[i] >= 0.93).sum()) - 1 for i in range(0, len(x), 50)}
+    assert all(r.n_links <= want[r.vec_id] for r in got.where("vec_id % 50 = 0").collect())
