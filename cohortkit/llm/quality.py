@@ -1,9 +1,10 @@
 """Quality rules for documents: length and repetition, and lines that many documents of a host share.
 
 A line is boilerplate if more than ``max_documents`` different documents of its host contain it. Lines are compared by
-a hash of their words with case and digits folded. Copies of one document don't make its lines boilerplate: two
-documents count as the same if their least line hash, the line itself aside, is equal. Boilerplate lines are removed,
-and a document of which they were most is rejected.
+a hash of their words with case and digits folded. Copies of one document don't make its lines boilerplate: documents
+are different if the similarity of their five-word shingle sets, estimated from sketches, is below NEAR_COPY. No more than
+``max_documents`` + 1 different documents are ever kept for a line, so a line that all share is no burden. Boilerplate lines
+are removed, and a document of which they were most is rejected.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.minhash import shingle_sets, sketch
 from cohortkit.llm.text_blocks import Block, arrow_map, blocks, mix, run_hashes, scan, text_column
 from cohortkit.plans.common import materialize
 
 SYMBOLS = b"#*$%&|<>"
+NEAR_COPY = 0.8
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -72,7 +75,7 @@ def measure(block: Block) -> tuple[list[np.ndarray], list[np.ndarray], list[np.n
 
 def profile(docs: DataFrame) -> DataFrame:
     """Measures and lines of every row: doc_id, row_key (equal for equal rows only), host_key, the base measures,
-    lines (distinct hashes) with their words, and the two least hashes."""
+    lines (distinct hashes) with their words, and a sketch of the text (a byte a slot; null without words)."""
 
     def run(batch):
         for block in blocks(batch.column(3)):
@@ -81,26 +84,57 @@ def profile(docs: DataFrame) -> DataFrame:
             distinct = [np.unique(x, return_inverse=True) for x in lines]
             counts = [np.bincount(i, w, len(u)).astype(np.int64) for (u, i), w in zip(distinct, words)]
             columns += [pa.array([u for u, _ in distinct], pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row_key", "host_key", *MEASURES, "lines", "line_words"])
+            columns.append(pa.array([sketch(s).astype(np.uint8).tobytes() if len(s) else None for s in shingle_sets(block, 5)], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row_key", "host_key", *MEASURES, "lines", "line_words", "sketch"])
 
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "source", "text").alias("row_key"),
                         F.xxhash64("source").alias("host_key"), F.col("text").cast("string"))
     return arrow_map(keyed, run, "doc_id long, row_key long, host_key long, " + ", ".join(f"{m} long" for m in MEASURES)
-                     + ", lines array<long>, line_words array<long>")
+                     + ", lines array<long>, line_words array<long>, sketch binary")
+
+
+def different(sketches: np.ndarray, most: int) -> np.ndarray:
+    """Places of up to ``most`` rows of ``sketches`` of which no two belong to near copies."""
+    left, found = np.arange(len(sketches)), []
+    while len(left) and len(found) < most:
+        found.append(left[0])
+        left = left[(sketches[left] == sketches[left[0]]).mean(axis=1) < NEAR_COPY]
+    return np.array(found, np.int64)
 
 
 def boilerplate(profiles: DataFrame, max_documents: int) -> DataFrame:
     """(row_key, removed_words, removed_lines) of rows that hold lines shared too widely within their host."""
-    lines = profiles.dropDuplicates(["row_key"]).select(
-        "row_key", "host_key", F.get("lines", F.lit(0)).alias("least"), F.get("lines", F.lit(1)).alias("second"),
-        F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select(
+    rows = profiles.dropDuplicates(["row_key"])
+    lines = rows.select("row_key", "host_key", F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select(
         "row_key", F.xxhash64("host_key", "line.lines").alias("line_key"), F.col("line.lines").alias("line"),
-        F.col("line.line_words").alias("words"),
-        F.when(F.col("line.lines") == F.col("least"), F.col("second")).otherwise(F.col("least")).alias("rest"))
-    frequent = (lines.groupBy("line_key", "rest").agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("line_key").agg(F.count("rest").alias("documents"), F.sum("n").alias("rows"))
-                .where((F.col("documents") > max_documents) & (2 * F.col("documents") >= F.col("rows"))).select("line_key"))
-    return lines.join(frequent, "line_key").groupBy("row_key").agg(
+        F.col("line.line_words").alias("words"))
+    repeated = lines.groupBy("line_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents).select("line_key")
+    held = materialize(lines.join(repeated, "line_key"))
+
+    def reduce(keys: np.ndarray, places: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(keys, kind="stable")
+        keys, places = keys[order], places[order]
+        edges = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
+        kept = [a + different(sketches[places[a:b]], max_documents + 1) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+        return keys[np.concatenate(kept)], places[np.concatenate(kept)]
+
+    def first(batch):
+        lists = batch.column(0)
+        sketches = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+        keys, places = reduce(lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths()), sketches)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(1).take(pa.array(places))], names=["line_key", "sketch"])
+
+    def last(part: pa.Table) -> pa.Table:
+        sketches = np.frombuffer(b"".join(part.column("sketch").to_pylist()), np.uint8).reshape(part.num_rows, -1)
+        keys, _ = reduce(part.column("line_key").to_numpy(), np.arange(part.num_rows), sketches)
+        keys, counts = np.unique(keys, return_counts=True)
+        return pa.table({"line_key": keys[counts > max_documents]})
+
+    holders = held.groupBy("row_key").agg(F.collect_list("line_key").alias("keys")).join(rows.select("row_key", "sketch"), "row_key")
+    tasks = 16 * int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = (arrow_map(holders.select("keys", "sketch"), first, "line_key long, sketch binary")
+                .groupBy(F.pmod("line_key", F.lit(tasks))).applyInArrow(last, "line_key long"))
+    return held.join(frequent, "line_key").groupBy("row_key").agg(
         F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines"))
 
 

@@ -15,6 +15,7 @@ from cohortkit.llm import byte_bpe, minhash, packing, quality, substrings, token
 from cohortkit.session import scratch_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+LETTERS = str.maketrans("0123456789", "ghijklmnop")
 BASE = " ".join(f"w{i}" for i in range(60))
 # Made-up texts: copies, near copies, a shared passage, repetition, nulls and odd white space.
 TEXTS = [(1, BASE), (2, BASE), (3, BASE.replace("w0 ", "changed ")), (4, None), (5, ""), (5, "a b"), (6, " \t\n "),
@@ -131,6 +132,21 @@ def test_quality_counts_and_boilerplate(spark, docs):
     assert out == {i: own(i, 60) for i in range(8)}
 
 
+def test_lines_that_different_documents_share_are_found_beside_large_groups_of_copies(spark):
+    own = lambda *key, n=10: " ".join(hashlib.md5(f"{key} {j}".encode()).hexdigest().translate(LETTERS) for j in range(n))
+    shared = {h: [own(h, "shared", k) for k in range(8)] for h in "ab"}
+    rows = [(i, "\n".join(shared["a"][:5] + [own(i, k) for k in range(5)]), "a") for i in range(120)]
+    rows += [(200 + i, "\n".join(shared["b"] + [own(i, k) for k in range(3)]), "b") for i in range(120)]
+    copied = [own("copied", k) for k in range(9)]
+    rows += [(1000 + i, "\n".join(shared["a"][:1] + copied), "a") for i in range(300)]
+    near = [own("near", k, n=20) for k in range(9)]
+    rows += [(2000 + i, "\n".join(near[:i % 9] + [near[i % 9] + " " + own("edit", i, n=1)] + near[i % 9 + 1:]), "a") for i in range(200)]
+    out = {r.doc_id: r.text for r in quality.clean(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    want = {i: "\n".join(own(i, k) for k in range(5)) for i in range(120)}
+    want |= {1000 + i: "\n".join(copied) for i in range(300)} | {i: text for i, text, _ in rows if i >= 2000}
+    assert out == want  # most of every document of host b is shared
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id = -1")
     for out in (packing.pack(packing.token_pieces(none), ["doc_id"]), byte_bpe.encode(none), minhash.near_duplicates(none),
