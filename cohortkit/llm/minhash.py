@@ -3,8 +3,8 @@
 A sketch has SLOTS coordinates. In each round every shingle of the set is thrown into one hashed slot, and a slot keeps
 the least value of the first round that reached it; last rounds that serve one slot each guarantee that all fill.
 About SLOTS * ln(SLOTS) throws are enough for any set, and the share of equal slots of two sketches is concentrated
-around the sets' similarity as tightly as for independent hash functions. With BANDS bands of SLOTS / BANDS slots, two
-sets of similarity 0.85 share no band with a probability below 1e-4.
+around the sets' similarity as tightly as for independent hash functions. Bands are as wide as they can be while two sets
+of just the wanted similarity share none with a probability below 1e-4: 8 slots for 0.85, 6 for 0.80.
 
 Bands only propose groups. In every group the full sets are compared, so no link below the threshold is made.
 """
@@ -20,7 +20,7 @@ from cohortkit.llm.components import connected_components
 from cohortkit.llm.text_blocks import ODD, Block, arrow_map, blocks, mix, run_hashes
 from cohortkit.plans.common import materialize
 
-SLOTS, BANDS = 240, 30
+SLOTS = 240
 GROUP_SETS = 2_000
 
 
@@ -59,16 +59,23 @@ def shingle_sets(block: Block, size: int) -> list[np.ndarray]:
     return out
 
 
-def set_table(docs: DataFrame, size: int = 5) -> DataFrame:
+def band_width(percent: int) -> int:
+    """Slots in a band, for links from a similarity of ``percent`` on."""
+    missed = lambda width: (1 - (percent / 100) ** width) ** (SLOTS // width)
+    return max((w for w in range(1, SLOTS + 1) if SLOTS % w == 0 and missed(w) < 1e-4), default=1)
+
+
+def set_table(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
     """doc_id, text_key, n_shingles, set_key (equal for equal sets; null for empty ones) and the bands of each row."""
+    width = band_width(percent)
 
     def run(batch):
         for block in blocks(batch.column(2)):
             sets = shingle_sets(block, size)
             keys = [int(mix(s).sum().view(np.int64)) if len(s) else None for s in sets]
-            rows = np.array([sketch(s) for s in sets if len(s)], np.uint64).reshape(-1, BANDS, SLOTS // BANDS)
-            bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(rows), 1))
-            for k in range(rows.shape[2]):
+            rows = np.array([sketch(s) for s in sets if len(s)], np.uint64).reshape(-1, SLOTS // width, width)
+            bands = np.tile(np.arange(SLOTS // width, dtype=np.uint64), (len(rows), 1))
+            for k in range(width):
                 bands = mix(bands * ODD + rows[:, :, k])
             found = iter(bands.view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -168,7 +175,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 85, extra: li
     has an empty set, is linked with nothing and is kept. Rows that share a doc_id are linked only if their texts are.
     ``extra`` may name "text_key", the text's hash.
     """
-    table = materialize(set_table(docs, size))
+    table = materialize(set_table(docs, size, percent))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = table.where("set_key IS NOT NULL").groupBy("set_key").agg(F.first("bands").alias("bands"),
                                                                     F.min("text_key").alias("text_key"))

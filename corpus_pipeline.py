@@ -20,8 +20,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return minhash.without_near_duplicates(docs)
+    """One document of each group of near copies: those whose five-word shingle sets have a similarity of 0.8 or more."""
+    return minhash.without_near_duplicates(docs, percent=80)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

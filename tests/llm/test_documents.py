@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cohortkit.llm import byte_bpe, minhash, packing, quality, substrings, token_files
 from cohortkit.session import scratch_path
 
@@ -104,6 +105,14 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert kept[1] == 1 and not kept[2] and not kept[3] and kept[4] == kept[7] == 1 and kept[5] == 2
 
 
+def test_corpus_keeps_one_of_two_texts_with_a_similarity_above_four_fifths(spark):
+    words = [f"v{i}" for i in range(100)]
+    other = ["changed" if i in (30, 60) else w for i, w in enumerate(words)]  # 86 of 106 shingles are common
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+    assert [minhash.band_width(p) for p in (80, 85)] == [6, 8]
+
+
 @pytest.mark.parametrize("hot", [10_000, 2])
 def test_repeats_equal_counting_every_window(docs, monkeypatch, hot):
     monkeypatch.setattr(substrings, "HOT_ANCHOR", hot)
