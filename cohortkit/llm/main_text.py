@@ -1,10 +1,11 @@
 """The main text of web pages, by composite text density.
 
-A page becomes a light tree of elements. Parts that name themselves as boilerplate (menus, forms, adverts, comments and
-so on) are left out. Every other element gets its characters per tag, scaled down the more of them are links, and the
+A page becomes a light tree of elements. Menus, forms and the like are left out, and so are parts named as adverts, comments
+or notices about cookies unless they hold most of the page's text. Other names of boilerplate (widget, related, share) are
+also given to real text: they remove a part only if it has little text or mostly links, and else lower its score. Every other element gets its characters per tag, scaled down the more of them are links, and the
 element whose children have the largest sum of densities is the article. If it lies in an article or main element, that
 is taken whole; otherwise neighbours along the path to the body join if they are at least as dense as the path's
-thinnest element.
+thinnest element, or headings and paragraphs with few links.
 """
 
 from __future__ import annotations
@@ -30,10 +31,12 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 SKIPPED = RAW | set("head nav aside form button select option svg canvas object audio video dialog menu footer".split())
 HEAD_PARTS = set("title style script meta link base noscript template".split())
 ROLES = set("navigation banner contentinfo complementary search form alert alertdialog dialog menu menubar toolbar".split())
-BOILERPLATE = set("ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar comment "
-                  "comments disqus cookie cookies consent gdpr notice notices notification newsletter subscribe subscription "
-                  "popup modal overlay menu nav navbar navigation breadcrumb breadcrumbs footer share sharing social related "
-                  "recommended widget toolbar login signup pagination pager masthead skip".split())
+FOREIGN = set("ad ads advert adverts advertisement advertising comment comments disqus cookie cookies consent gdpr newsletter".split())
+BOILERPLATE = FOREIGN | set("banner sponsor sponsored promo promotion sidebar notice notices notification subscribe subscription "
+                            "popup modal overlay menu nav navbar navigation breadcrumb breadcrumbs footer share sharing social "
+                            "related recommended widget toolbar login signup pagination pager masthead skip".split())
+PROSE = set("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
+LITTLE_TEXT = 100  # characters outside links
 # An opening tag ends these open elements, down to the given boundary.
 CLOSED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -43,12 +46,13 @@ CLOSED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": (
 class Element:
     """An element with its parts in order: texts and child elements."""
 
-    __slots__ = ("tag", "attributes", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "skipped")
+    __slots__ = ("tag", "attributes", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "skipped",
+                 "names")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.attributes, self.parent, self.parts = tag, attributes, parent, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
-        self.density, self.skipped = 0.0, False
+        self.density, self.skipped, self.names = 0.0, False, frozenset()
 
     def children(self) -> list[Element]:
         return [p for p in self.parts if isinstance(p, Element) and not p.skipped]
@@ -100,6 +104,7 @@ def parse(page: str) -> tuple[Element, list[Element]]:
 
 
 def is_boilerplate(element: Element, holds_article: bool) -> bool:
+    """Whether the element's tag, role or style rules it out; notes which names of boilerplate it has."""
     tag = element.tag
     if tag in SKIPPED:
         return True
@@ -116,11 +121,40 @@ def is_boilerplate(element: Element, holds_article: bool) -> bool:
     if holds_article or tag in ("body", "main"):
         return False
     names = set(re.split(r"[^a-z0-9]+", found.get("class", "") + " " + found.get("id", "")))
-    return found.get("role") in ROLES or bool(names & BOILERPLATE)
+    element.names = names & BOILERPLATE
+    return found.get("role") in ROLES
+
+
+def is_prose(element: Element) -> bool:
+    """Whether all text of a measured element is in headings and paragraphs, with few links."""
+    if not element.chars or 4 * element.link_chars > element.chars:
+        return False
+    waiting = [element]
+    while waiting:
+        e = waiting.pop()
+        if e.tag not in PROSE:
+            if any(isinstance(p, str) and p.strip() for p in e.parts):
+                return False
+            waiting += e.children()
+    return True
+
+
+def is_named_boilerplate(element: Element, page: Element) -> bool:
+    """Whether a measured element's names rule it out, given its text."""
+    if not element.names or 2 * element.chars > page.chars:
+        return False
+    if element.names & FOREIGN:
+        return True
+    if element.tag == "article" or element.names == {"widget"} and is_prose(element):
+        return False
+    return element.chars - element.link_chars < LITTLE_TEXT or 2 * element.link_chars > element.chars
 
 
 def measure(elements: list[Element]) -> None:
     """Characters, tags and densities of all elements, children first."""
+    for e in elements:
+        e.chars = e.tags = e.link_chars = e.link_tags = 0
+        e.density = 0.0
     for e in reversed(elements):
         if e.skipped:
             continue
@@ -139,6 +173,8 @@ def measure(elements: list[Element]) -> None:
             base = math.log(e.chars / plain * e.link_chars + linked * e.chars + math.e)
             value = max(1.0, e.chars / max(1, e.link_chars) * tags / max(1, e.link_tags))
             e.density = e.chars / tags * (math.log(value) / math.log(base) if base > 1 else math.log(value) + 1)
+            if e.names:
+                e.density /= 2
 
 
 def block_texts(element: Element) -> list[list[str]]:
@@ -174,6 +210,10 @@ def main_text(page: str | None) -> str:
     for e in elements:
         e.skipped = e.parent is not None and (e.parent.skipped or is_boilerplate(e, id(e) in article_holders))
     measure(elements)
+    if any(e.names for e in elements):
+        for e in elements:
+            e.skipped = e.skipped or e.parent is not None and (e.parent.skipped or is_named_boilerplate(e, root))
+        measure(elements)
     best = max((e for e in elements if not e.skipped), key=lambda e: sum(c.density for c in e.children()))
     if not best.children():
         best = max((e for e in elements if not e.skipped), key=lambda e: e.density)
@@ -188,7 +228,7 @@ def main_text(page: str | None) -> str:
         on_path, top = {id(e) for e in path}, path[-1]
         for e in elements:
             if e is not best and e.parent is not None and id(e.parent) in on_path and e.parent is not best \
-                    and id(e) not in on_path and e.density < threshold:
+                    and id(e) not in on_path and e.density < threshold and not is_prose(e):
                 e.skipped = True
         blocks = block_texts(top)
     lines = (" ".join(html.unescape("".join(b)).split()) for b in blocks)

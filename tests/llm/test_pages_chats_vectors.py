@@ -52,6 +52,18 @@ def test_main_text_leaves_out_boilerplate():
     assert main_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_main_text_keeps_dense_text_whatever_its_name():
+    # Made-up pages.
+    first, second = ("word " * 60).strip(), ("text " * 50).strip()
+    page = f"""<body><article class="sponsored"><div class="elementor-widget"><h1>Head</h1></div>
+    <div class="elementor-widget-container"><p>{first}</p></div><div class="notice"><p>{second}</p></div>
+    <div class="related"><a href=/>Other page</a></div><div id="comments"><p>{"reply " * 30}</p></div></article>"""
+    assert main_text.main_text(page) == f"Head\n{first}\n{second}"
+    lead, body = ("lead " * 50).strip(), [("body " * 200).strip()] * 5
+    plain = f"<body><h1>A short heading</h1><p>{lead}</p><div><a href=/>one</a></div><div>" + "".join(f"<p>{b}</p>" for b in body) + "</div>"
+    assert main_text.main_text(plain) == "\n".join(["A short heading", lead, *body])
+
+
 @pytest.mark.parametrize("fan, cluster", [(1_000, 400), (12, 20)])
 def test_vector_links_equal_all_pairs(spark, monkeypatch, fan, cluster):
     monkeypatch.setattr(vector_graph, "FAN", fan)
