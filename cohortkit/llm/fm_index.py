@@ -4,21 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 
-MAX_PATTERN = 64
-
 
 class FMIndex:
-    """Counts occurrences of patterns of up to MAX_PATTERN words by backward search, many patterns at a time.
+    """Counts occurrences of patterns of up to ``longest`` words by backward search, many patterns at a time.
 
-    ``codes`` are small non-negative integers. Suffixes are ordered by their first MAX_PATTERN codes, which is all
-    that patterns of that length need. Every level of the wavelet matrix holds one bit a code, packed into 64-bit
+    ``codes`` are small non-negative integers. Suffixes are ordered by their first ``longest`` codes or more, which
+    is all that patterns of that length need. Every level of the wavelet matrix holds one bit a code, packed into 64-bit
     words with a running count for each word.
     """
 
-    def __init__(self, codes: np.ndarray):
+    def __init__(self, codes: np.ndarray, longest: int):
         n = len(codes)
         rank, width = codes.astype(np.int64), 1
-        while width < MAX_PATTERN:
+        while width < longest:
             keys = rank * (int(rank.max()) + 1) + np.roll(rank, -width)
             order = np.argsort(keys, kind="stable")
             fresh = np.r_[False, keys[order[1:]] != keys[order[:-1]]]

@@ -112,7 +112,7 @@ def search_shard(shard_keys: np.ndarray, words: list[bytes], copies: np.ndarray,
     text[np.arange(len(codes)) + np.repeat(np.arange(len(words)), lengths)] = codes + 1
     out = [[0, n] if c > 1 else [] for n, c in zip(lengths.tolist(), copies.tolist())]
     single = np.flatnonzero(copies == 1)
-    who, begin, end = repeated_ranges(FMIndex(text), text, starts[single], ends[single], window)
+    who, begin, end = repeated_ranges(FMIndex(text, 2 * window - ANCHOR), text, starts[single], ends[single], window)
     for i, a, b in zip(single[who].tolist(), begin.tolist(), end.tolist()):
         out[i] += [a, b]
     return out

@@ -126,6 +126,21 @@ def test_repeats_equal_counting_every_window(docs, monkeypatch, hot):
     assert Counter((r.doc_id, r.n_words, r.n_removed, r.text) for r in rows) == want
 
 
+@pytest.mark.parametrize("size", [50, 100])
+def test_repeats_of_long_windows(spark, size):
+    rng = np.random.default_rng(1)
+    base = [f"b{i}" for i in range(2 * size)]
+    texts = []
+    for _ in range(150):  # the same passage, with other words at a few places
+        places = set(rng.choice([10, size - 20, size + 60, 2 * size - 10], 2).tolist())
+        texts.append([w + "x" * int(rng.integers(1, 12)) if i in places else w for i, w in enumerate(base)])
+    windows = Counter(tuple(w[i:i + size]) for w in texts for i in range(len(w) - size + 1))
+    want = {k: len({j for i in range(len(w) - size + 1) if windows[tuple(w[i:i + size])] > 1 for j in range(i, i + size)})
+            for k, w in enumerate(texts)}
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in substrings.remove_repeats(docs, window=size).collect()} == want
+
+
 def test_quality_counts_and_boilerplate(spark, docs):
     by_id = {r.doc_id: r for r in quality.judge(docs).collect()}
     assert (by_id[7].n_words, by_id[7].n_repeat_words, by_id[7].kept) == (80, 80, False)
