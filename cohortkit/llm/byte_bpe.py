@@ -1,10 +1,7 @@
 """Byte-level BPE encoding by a shuffle of distinct words, and decoding by a table of token bytes.
 
 Texts are cut where a space follows a non-space; the split pattern of such vocabularies always breaks there, so each
-piece (a word with its leading space) can be encoded by itself. Documents travel in compressed chunks. Every chunk
-lists its distinct words by hash bucket, one task per bucket encodes each distinct word of the corpus once, the ids go
-back to the chunks in the order in which they asked, and each chunk puts them in place by position. A frequent word therefore costs
-one entry a chunk, however often it occurs, and no task sees all words.
+piece (a word with its leading space) can be encoded by itself.
 """
 
 from __future__ import annotations
@@ -12,20 +9,17 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from cohortkit.llm.text_blocks import arrow_map
-from cohortkit.llm.word_tokens import slices, tokenizer_file
+from cohortkit.llm.word_dictionary import encode_by_words
+from cohortkit.llm.word_tokens import tokenizer_file
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 8 << 20
 _RUNS = re.compile(r"(?<=[^\s])(?= )")
 # White space before a space: there the pattern may take both as one token.
 _DOUBLE = [chr(c) + " " for c in (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
@@ -47,29 +41,6 @@ def words_of(text: str) -> list[str]:
     return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
 
 
-def word_shares(texts: pa.Array, buckets: int) -> list[list[str]]:
-    """The distinct words of texts by hash bucket, each bucket's in order of first appearance."""
-    words: dict[str, None] = {}
-    for _, some in slices(texts):
-        words.update(dict.fromkeys(chain.from_iterable(words_of(t) for t in some if t)))
-    shares: list[list[str]] = [[] for _ in range(buckets)]
-    for word in words:
-        shares[zlib.crc32(word.encode()) % buckets].append(word)
-    return shares
-
-
-def _packed(**columns: pa.Array) -> bytes:
-    sink = pa.BufferOutputStream()
-    batch = pa.RecordBatch.from_pydict(columns)
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpacked(data: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(data).read_next_batch()
-
-
 def encoding(ranks: dict[bytes, int], pattern: str):
     """The worker's encoder, made once per Python worker."""
     import tiktoken
@@ -86,69 +57,15 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None, ranks: str = "byte
     """(doc_id, ids) of every row: its token ids as packed little-endian 32-bit integers.
 
     A null or empty text has no ids; repeated rows and repeated doc_ids each keep their own row; an empty table
-    gives an empty result. ``buckets`` is the number of word buckets, by default the shuffle partitions.
+    gives an empty result. ``buckets`` is the number of word buckets; by default it grows with the texts.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = buckets or parts
-    table = spark.sparkContext.broadcast(read_ranks(tokenizer_file(tokenizer_dir, ranks)))
-
-    def pack(batches):
-        task, count, keys, texts, size = TaskContext.get().partitionId() << 32, 0, [], [], 0
-
-        def chunk():
-            payload = _packed(doc_id=pa.array(keys, pa.int64()), text=pa.array(texts, pa.large_string()))
-            return pa.RecordBatch.from_pydict({"chunk": pa.array([task + count]), "payload": pa.array([payload], pa.binary())})
-
-        for batch in batches:
-            own = batch.column(0).to_pylist()
-            for row, some in slices(batch.column(1), 2 << 20):
-                keys += own[row:row + len(some)]
-                texts += some
-                size += sum(map(len, filter(None, some)))
-                if size > CHUNK_BYTES:
-                    yield chunk()
-                    count, keys, texts, size = count + 1, [], [], 0
-        if keys:
-            yield chunk()
-
-    def list_words(batch):
-        for chunk, payload in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            for bucket, share in enumerate(word_shares(_unpacked(payload).column("text"), buckets)):
-                if share:
-                    yield pa.RecordBatch.from_pydict({
-                        "bucket": pa.array([bucket], pa.int32()), "chunk": pa.array([chunk]),
-                        "words": pa.array([_packed(word=pa.array(share))], pa.binary())})
-
-    def encode_bucket(_: tuple[pa.Scalar, ...], asked: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = encoding(table.value, pattern), {}
-        for batch in asked:
-            for bucket, chunk, words in zip(*(batch.column(c).to_pylist() for c in ("bucket", "chunk", "words"))):
-                share = _unpacked(words).column(0).to_pylist()
-                for word in set(share).difference(known):
-                    known[word] = np.array(model.encode_ordinary(word), "<u4").tobytes()
-                answer = _packed(ids=pa.array([known[w] for w in share], pa.binary()))
-                yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk]), "bucket": pa.array([bucket], pa.int32()),
-                                                  "answer": pa.array([answer], pa.binary())})
-
-    def assemble(_, chunks: pa.Table, answers: pa.Table) -> pa.Table:
-        part = _unpacked(chunks.column("payload")[0].as_py())
-        shares, ids = word_shares(part.column(1), buckets), {}
-        for bucket, answer in zip(answers.column("bucket").to_pylist(), answers.column("answer")):
-            ids.update(zip(shares[bucket], _unpacked(answer.as_py()).column(0).to_pylist(), strict=True))
-        out = []
-        for _, some in slices(part.column(1)):
-            out += [b"".join(map(ids.__getitem__, words_of(t))) if t else b"" for t in some]
-        return pa.table({"doc_id": part.column(0), "ids": pa.array(out, pa.binary())})
-
-    from cohortkit.session import ship_package
-
-    ship_package(spark)
-    chunks = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-              .mapInArrow(pack, "chunk long, payload binary").repartition(parts, "chunk"))
-    asked = arrow_map(chunks, list_words, "bucket int, chunk long, words binary")
-    answers = asked.groupBy("bucket").applyInArrow(encode_bucket, "chunk long, bucket int, answer binary")
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(assemble, "doc_id long, ids binary")
+    table = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_file(tokenizer_dir, ranks)))
+
+    def encoder():
+        model = encoding(table.value, pattern)
+        return lambda words: [np.array(model.encode_ordinary(w), "<u4").tobytes() for w in words]
+
+    return encode_by_words(docs, words_of, encoder, buckets)
 
 
 def decode(tokens: DataFrame, tokenizer_dir: str | None = None, ranks: str = "byte_bpe_50k.tiktoken") -> DataFrame:
@@ -166,6 +83,4 @@ def decode(tokens: DataFrame, tokenizer_dir: str | None = None, ranks: str = "by
                    for x in part.column(where)]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(out, pa.binary())], names=[*part.schema.names, "decoded"])
 
-    from pyspark.sql.types import BinaryType, StructType
-
     return arrow_map(tokens, look_up, StructType(list(tokens.schema.fields)).add("decoded", BinaryType()))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import (byte_bpe, chat, main_text, minhash, packing, quality, substrings, token_files, vector_graph,
-                           warc)
+from cohortkit.llm import (byte_bpe, chat, conversation_trie, lexical_search, main_text, minhash, packing, piece_bpe, quality,
+                           substrings, token_files, vector_graph, warc)
 from cohortkit.session import scratch_path
 from cohortkit.sources.tables import read_table
 
@@ -28,6 +28,14 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded by the sentence-piece model and decoded again: token count and digests of ids and text."""
+    ids = piece_bpe.encode(read_table(spark, root, "documents", ["doc_id", "text"]))
+    return piece_bpe.decode(ids).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def token_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document's ids written to token files in doc_id order and read back: start, length and checksum."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
@@ -77,3 +85,14 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding's near copies with the same label (cosine of 0.93 or more): their number and group."""
     return vector_graph.near_vectors(read_table(spark, root, "embeddings", ["vec_id", "embedding", "label"]))
+
+
+def passage_sources(spark: SparkSession, root: str) -> DataFrame:
+    """For every benchmark passage, the ten documents that match its terms best."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    return lexical_search.search(docs, read_table(spark, root, "benchmark", ["item_id", "text"]))
+
+
+def conversation_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every distinct beginning of the conversations, how many share it and how many words that saves."""
+    return conversation_trie.prefix_trie(turns, conversations)

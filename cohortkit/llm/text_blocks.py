@@ -93,8 +93,11 @@ def text_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets
 
 
-def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The texts of a column in blocks of about ``size`` bytes; a longer text is a block by itself."""
+def blocks(column: pa.Array, size: int = BLOCK_BYTES, fold: np.ndarray | None = None) -> Iterator[Block]:
+    """The texts of a column in blocks of about ``size`` bytes; a longer text is a block by itself.
+
+    ``fold`` is a table of 256 bytes that replace the texts' bytes before words are looked for.
+    """
     raw, offsets = text_column(column)
     row, n = 0, len(offsets) - 1
     while row < n:
@@ -102,7 +105,7 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         stop = min(stop, n)
         local = offsets[row:stop + 1] - offsets[row]
         data = raw[offsets[row]:offsets[stop]]
-        yield scan(row, data, local)
+        yield scan(row, data if fold is None else fold[data], local)
         row = stop
 
 
