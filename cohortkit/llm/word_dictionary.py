@@ -21,7 +21,7 @@ from cohortkit.llm.text_blocks import arrow_map
 from cohortkit.llm.word_tokens import slices
 from cohortkit.session import ship_package
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 6 << 20
 BUCKET_TEXT_BYTES = 256 << 20
 
 
@@ -107,6 +107,7 @@ def encode_by_words(docs: DataFrame, split: Callable[[str], list[str]], encoder:
         shares, ids = word_shares(part.column(1), split, buckets), {}
         for bucket, answer in zip(answers.column("bucket").to_pylist(), answers.column("answer")):
             ids.update(zip(shares[bucket], _unpacked(answer.as_py()).column(0).to_pylist(), strict=True))
+            shares[bucket] = []
         out = []
         for _, some in slices(part.column(1)):
             out += [b"".join(map(ids.__getitem__, split(t))) if t else b"" for t in some]
