@@ -1,10 +1,10 @@
 """Quality rules for documents: length and repetition, and lines that many documents of a host share.
 
 A line is boilerplate if more than ``max_documents`` different documents of its host contain it. Lines are compared by
-a hash of their words with case and digits folded. Copies of one document don't make its lines boilerplate: documents
-are different if the similarity of their five-word shingle sets, estimated from sketches, is below NEAR_COPY. No more than
-``max_documents`` + 1 different documents are ever kept for a line, so a line that all share is no burden. Boilerplate lines
-are removed, and a document of which they were most is rejected.
+a hash of their words with case and digits folded. Copies of one document, edited ones included, don't make its lines
+boilerplate: a document only counts if it has a line of its own. That is one which few documents of the host hold and
+which shares no run of three words with the widely held lines, as an edited copy's lines do. Documents with the same own
+line count once. Boilerplate lines are removed, and a document of which they were most is rejected.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.minhash import shingle_sets, sketch
 from cohortkit.llm.text_blocks import Block, arrow_map, blocks, mix, run_hashes, scan, text_column
 from cohortkit.plans.common import materialize
 
 SYMBOLS = b"#*$%&|<>"
-NEAR_COPY = 0.8
+LINE_RUNS = 6  # kept for each line: the least hashes of its three-word runs
+OWN_LINES = 3  # looked at for each document: its longest lines that few others hold
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -40,8 +40,22 @@ def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return later, any_other
 
 
-def measure(block: Block) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
-    """Base measures of each text of a block; hashes and word counts of its lines that hold a word."""
+def least_runs(words: np.ndarray, line_of: np.ndarray, lines: int) -> np.ndarray:
+    """For each line, the LINE_RUNS least 32-bit hashes of its three-word runs (lines x LINE_RUNS); 0 fills up."""
+    out = np.zeros((lines, LINE_RUNS), np.uint32)
+    if len(words) > 2:
+        inside = np.flatnonzero(line_of[2:] == line_of[:-2])
+        keys = np.sort((line_of[inside].astype(np.uint64) << np.uint64(32)) | (run_hashes(words, 3)[inside] >> np.uint64(32)))
+        keys = keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
+        owner = (keys >> np.uint64(32)).astype(np.int64)
+        place = np.arange(len(keys)) - np.searchsorted(owner, owner)
+        kept = place < LINE_RUNS
+        out[owner[kept], place[kept]] = keys[kept].astype(np.uint32)
+    return out
+
+
+def measure(block: Block) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
+    """Base measures of each text of a block; hashes, word counts and runs of its lines that hold a word."""
     is_symbol = np.zeros(256, bool)
     is_symbol[list(SYMBOLS)] = True
     owners, words = block.owners(), block.hashes()
@@ -70,36 +84,51 @@ def measure(block: Block) -> tuple[list[np.ndarray], list[np.ndarray], list[np.n
     base = [np.diff(block.bounds), chars, _per_text(is_symbol[block.data], block.offsets),
             _per_text(duplicate, bounds), _per_text(covered, block.bounds)]
     cut = lambda values: [values[a:b] for a, b in zip(bounds, bounds[1:])]
-    return base, cut(loose.view(np.int64)), cut(n_words[full].astype(np.int32))
+    return base, cut(loose.view(np.int64)), cut(n_words[full].astype(np.int32)), cut(least_runs(folded, line_of, len(lines.starts))[full])
 
 
 def profile(docs: DataFrame) -> DataFrame:
-    """Measures and lines of every row: doc_id, row_key (equal for equal rows only), host_key, the base measures,
-    lines (distinct hashes) with their words, and a sketch of the text (a byte a slot; null without words)."""
+    """Measures and lines of every row: doc_id, row_key (equal for equal rows only), host_key, the base measures, and
+    lines (distinct hashes) with their words and runs."""
 
     def run(batch):
         for block in blocks(batch.column(3)):
-            base, lines, words = measure(block)
+            base, lines, words, runs = measure(block)
             columns = [c.slice(block.first, block.rows) for c in batch.columns[:3]] + [pa.array(x.astype(np.int64)) for x in base]
-            distinct = [np.unique(x, return_inverse=True) for x in lines]
-            counts = [np.bincount(i, w, len(u)).astype(np.int64) for (u, i), w in zip(distinct, words)]
-            columns += [pa.array([u for u, _ in distinct], pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int64()))]
-            columns.append(pa.array([sketch(s).astype(np.uint8).tobytes() if len(s) else None for s in shingle_sets(block, 5)], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row_key", "host_key", *MEASURES, "lines", "line_words", "sketch"])
+            distinct = [np.unique(x, return_index=True, return_inverse=True) for x in lines]
+            counts = [np.bincount(i, w, len(u)).astype(np.int64) for (u, _, i), w in zip(distinct, words)]
+            columns += [pa.array([u for u, _, _ in distinct], pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int64())),
+                        pa.array([r[first].tobytes() for (_, first, _), r in zip(distinct, runs)], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row_key", "host_key", *MEASURES, "lines", "line_words", "line_runs"])
 
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "source", "text").alias("row_key"),
                         F.xxhash64("source").alias("host_key"), F.col("text").cast("string"))
     return arrow_map(keyed, run, "doc_id long, row_key long, host_key long, " + ", ".join(f"{m} long" for m in MEASURES)
-                     + ", lines array<long>, line_words array<long>, sketch binary")
+                     + ", lines array<long>, line_words array<long>, line_runs binary")
+
 
+def own_lines(holders: DataFrame) -> DataFrame:
+    """(row_key, own_line) of the documents with lines of their own; the least of these stands for the document.
 
-def different(sketches: np.ndarray, most: int) -> np.ndarray:
-    """Places of up to ``most`` rows of ``sketches`` of which no two belong to near copies."""
-    left, found = np.arange(len(sketches)), []
-    while len(left) and len(found) < most:
-        found.append(left[0])
-        left = left[(sketches[left] == sketches[left[0]]).mean(axis=1) < NEAR_COPY]
-    return np.array(found, np.int64)
+    ``holders`` are rows of a profile with ``common``, the widely held lines among theirs.
+    """
+    def run(batch):
+        shared, rows = set(), []
+        for key, host, lines, words, runs, common in zip(*(batch.column(c).to_pylist() for c in range(6))):
+            lines, runs = np.array(lines, np.int64), np.frombuffer(runs, np.uint32).reshape(-1, LINE_RUNS)
+            wide = np.isin(lines, common)
+            shared.update((host, r) for r in runs[wide].ravel().tolist() if r)
+            few = np.flatnonzero(~wide)
+            longest = few[np.argsort(-np.array(words)[few], kind="stable")[:OWN_LINES]]
+            rows += [(key, host, line, r) for line, own in zip(lines[longest].tolist(), runs[longest].tolist()) for r in own if r or own[0] == 0]
+        rows += [(None, host, None, r) for host, r in shared]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 4,
+                                         names=["row_key", "host_key", "line", "run"])
+
+    runs = materialize(arrow_map(holders, run, "row_key long, host_key long, line long, run long"))
+    shared = runs.where("row_key IS NULL").select("host_key", "run").distinct().withColumn("shared", F.lit(1))
+    return (runs.where("row_key IS NOT NULL").join(shared, ["host_key", "run"], "left").groupBy("row_key", "line")
+            .agg(F.max("shared").alias("shared")).where("shared IS NULL").groupBy("row_key").agg(F.min("line").alias("own_line")))
 
 
 def boilerplate(profiles: DataFrame, max_documents: int) -> DataFrame:
@@ -110,30 +139,11 @@ def boilerplate(profiles: DataFrame, max_documents: int) -> DataFrame:
         F.col("line.line_words").alias("words"))
     repeated = lines.groupBy("line_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents).select("line_key")
     held = materialize(lines.join(repeated, "line_key"))
-
-    def reduce(keys: np.ndarray, places: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys, kind="stable")
-        keys, places = keys[order], places[order]
-        edges = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
-        kept = [a + different(sketches[places[a:b]], max_documents + 1) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
-        return keys[np.concatenate(kept)], places[np.concatenate(kept)]
-
-    def first(batch):
-        lists = batch.column(0)
-        sketches = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-        keys, places = reduce(lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths()), sketches)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(1).take(pa.array(places))], names=["line_key", "sketch"])
-
-    def last(part: pa.Table) -> pa.Table:
-        sketches = np.frombuffer(b"".join(part.column("sketch").to_pylist()), np.uint8).reshape(part.num_rows, -1)
-        keys, _ = reduce(part.column("line_key").to_numpy(), np.arange(part.num_rows), sketches)
-        keys, counts = np.unique(keys, return_counts=True)
-        return pa.table({"line_key": keys[counts > max_documents]})
-
-    holders = held.groupBy("row_key").agg(F.collect_list("line_key").alias("keys")).join(rows.select("row_key", "sketch"), "row_key")
-    tasks = 16 * int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = (arrow_map(holders.select("keys", "sketch"), first, "line_key long, sketch binary")
-                .groupBy(F.pmod("line_key", F.lit(tasks))).applyInArrow(last, "line_key long"))
+    holders = held.groupBy("row_key").agg(F.collect_list("line").alias("common")).join(
+        rows.select("row_key", "host_key", "lines", "line_words", "line_runs"), "row_key")
+    own = own_lines(holders.select("row_key", "host_key", "lines", "line_words", "line_runs", "common"))
+    frequent = (held.join(own, "row_key").select("line_key", "own_line").distinct().groupBy("line_key")
+                .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents).select("line_key"))
     return held.join(frequent, "line_key").groupBy("row_key").agg(
         F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines"))
 
@@ -155,7 +165,11 @@ def judge(docs: DataFrame, max_documents: int = 50, max_removed: float = 0.7, mi
 
 
 def clean(docs: DataFrame, **rules) -> DataFrame:
-    """The rows of ``docs`` that pass, without their boilerplate lines; columns as before, n_chars (if any) renewed."""
+    """The rows of ``docs`` that pass, without their boilerplate lines; columns as before, n_chars (if any) renewed.
+
+    Null and empty texts have no words and are rejected; of repeated rows all pass or none; columns of any name are kept; an
+    empty table stays empty.
+    """
     columns = docs.columns
     verdicts = judge(docs, **rules).where("kept").dropDuplicates(["row_key"]).select(
         F.col("row_key").alias("_row_key"), F.col("removed_lines").alias("_removed"))
@@ -181,6 +195,6 @@ def drop_lines(text: str, removed: list[int]) -> str:
     lines = text.split("\n")
     full = [i for i, line in enumerate(lines) if line.strip(" \t\n\v\f\r")]
     data, offsets = text_column(pa.array([text]))
-    _, hashes, _ = measure(scan(0, data[offsets[0]:offsets[1]], offsets - offsets[0]))
+    _, hashes, _, _ = measure(scan(0, data[offsets[0]:offsets[1]], offsets - offsets[0]))
     gone = {i for i, h in zip(full, hashes[0].tolist()) if h in set(removed)}
     return "\n".join(line for i, line in enumerate(lines) if i not in gone)

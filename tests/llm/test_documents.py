@@ -171,6 +171,23 @@ def test_lines_that_different_documents_share_are_found_beside_large_groups_of_c
     assert out == want  # most of every document of host b is shared
 
 
+def test_pages_of_mostly_shared_lines_are_rejected_and_near_copies_stay(spark):
+    own = lambda *key, n=12: " ".join(hashlib.md5(f"{key} {j}".encode()).hexdigest().translate(LETTERS) for j in range(n))
+    rows = []
+    for share in (15, 18, 19):  # of 20 lines
+        shared = [own(share, "shared", k) for k in range(share)]
+        rows += [(1000 * share + i, "\n".join([*shared, *(own(share, i, k) for k in range(20 - share))]), f"h{share}") for i in range(200)]
+    near = [own("near", k) for k in range(20)]
+    for i in range(200):  # three edited words each
+        lines = [line.split() for line in near]
+        for e in range(3):
+            lines[(i + 7 * e) % 20][(i + e) % 12] = f"edit{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}{'uvwxyz'[e]}{'ab'[i // 100]}"
+        rows.append((i, "\n".join(map(" ".join, lines)), "h19"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = {r.doc_id: r.text for r in quality.clean(docs).collect()}
+    assert out == {i: text for i, text, _ in rows if i < 1000}
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id = -1")
     for out in (packing.pack(packing.token_pieces(none), ["doc_id"]), byte_bpe.encode(none), minhash.near_duplicates(none),
