@@ -65,9 +65,10 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page written to web archives and read back: size, digest, record type and the page it repeats."""
     folder = scratch_path(spark, "warc")
-    warc.write_warc(read_table(spark, root, "pages", ["page_id", "url", "html"]), folder)
+    files = warc.write_warc(read_table(spark, root, "pages", ["page_id", "url", "html"]), folder)
+    columns = ["record_type", "record_id", "refers_to", "payload_digest", "payload_bytes"]
     page = lambda name: F.nullif(F.substring_index(name, ":", -1), F.lit("")).cast("long")
-    return warc.read_warc(spark, folder, ["record_type", "record_id", "refers_to", "payload_digest", "payload_bytes"]).select(
+    return warc.read_warc(spark, folder, columns, files, check=True).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
 
 

@@ -1,11 +1,11 @@
 """The main text of web pages, by composite text density.
 
-A page becomes a light tree of elements. Menus, forms and the like are left out, and so are parts named as adverts, comments
-or notices about cookies unless they hold most of the page's text. Other names of boilerplate (widget, related, share) are
-also given to real text: they remove a part only if it has little text or mostly links, and else lower its score. Every other element gets its characters per tag, scaled down the more of them are links, and the
-element whose children have the largest sum of densities is the article. If it lies in an article or main element, that
-is taken whole; otherwise neighbours along the path to the body join if they are at least as dense as the path's
-thinnest element, or headings and paragraphs with few links.
+A page becomes a light tree of elements. Menus, forms and the like are left out, and so are parts named as adverts or
+comments if there is other prose. Further names of boilerplate (widget, related, share) are also given to real text: they
+remove a part only if it has little text or mostly links, and else lower its score. Every other element gets its characters
+per tag, scaled down the more of them are links, and the element whose children have the largest sum of densities is the
+article, up to the outermost ``article`` element around it. Along its path to the body, headings and lead paragraphs before
+it join, and other parts if they are long and at least as dense as the path's thinnest element.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +23,8 @@ from pyspark.sql.types import StringType, StructType
 from cohortkit.llm.text_blocks import arrow_map
 from cohortkit.llm.word_tokens import slices
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+TAG_REST = re.compile(r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript iframe template xmp".split())
@@ -31,11 +33,13 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 SKIPPED = RAW | set("head nav aside form button select option svg canvas object audio video dialog menu footer".split())
 HEAD_PARTS = set("title style script meta link base noscript template".split())
 ROLES = set("navigation banner contentinfo complementary search form alert alertdialog dialog menu menubar toolbar".split())
-FOREIGN = set("ad ads advert adverts advertisement advertising comment comments disqus cookie cookies consent gdpr newsletter".split())
+FOREIGN = set("ad ads advert adverts advertisement advertising adsbygoogle adsense adslot adunit "
+              "comment comments disqus replies responses respond cookie cookies consent gdpr newsletter".split())
 BOILERPLATE = FOREIGN | set("banner sponsor sponsored promo promotion sidebar notice notices notification subscribe subscription "
                             "popup modal overlay menu nav navbar navigation breadcrumb breadcrumbs footer share sharing social "
-                            "related recommended widget toolbar login signup pagination pager masthead skip".split())
-PROSE = set("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
+                            "related recommended bio widget toolbar login signup pagination pager masthead skip".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | set("p blockquote pre".split())
 LITTLE_TEXT = 100  # characters outside links
 # An opening tag ends these open elements, down to the given boundary.
 CLOSED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -47,58 +51,100 @@ class Element:
     """An element with its parts in order: texts and child elements."""
 
     __slots__ = ("tag", "attributes", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "skipped",
-                 "names")
+                 "names", "in_article", "prose", "prose_chars", "headline")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.attributes, self.parent, self.parts = tag, attributes, parent, []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
-        self.density, self.skipped, self.names = 0.0, False, frozenset()
+        self.skipped, self.names = False, frozenset()
+        self.in_article = parent is not None and (parent.in_article or parent.tag in ("article", "main"))
+        self.clear()
+
+    def clear(self) -> None:
+        self.chars = self.tags = self.link_chars = self.link_tags = self.prose_chars = 0
+        self.density, self.prose, self.headline = 0.0, True, False
+
+    @property
+    def plain(self) -> int:
+        """Characters outside links."""
+        return self.chars - self.link_chars
 
     def children(self) -> list[Element]:
         return [p for p in self.parts if isinstance(p, Element) and not p.skipped]
 
 
+def next_tag(page: str, position: int, quotes: bool) -> tuple[int, int, bool, str, str, bool] | None:
+    """The first tag from ``position`` on: start, end, whether it closes, name, attributes, and the next call's ``quotes``.
+
+    Comments and declarations have no name. A tag that never ends is text. Once a quote never ends, quotes are ignored, so
+    that no more than one search runs to the end of the page.
+    """
+    start = page.find("<", position)
+    while start >= 0:
+        if match := TAG.match(page, start):
+            rest = TAG_REST.match(page, match.end()) if quotes else None
+            end = rest.end() if rest else page.find(">", match.end()) + 1
+            return (start, end, bool(match[1]), match[2].lower(), page[match.end():end - 1], rest is not None) if end else None
+        if page.startswith(("<!", "<?", "</"), start):
+            close = "-->" if page.startswith("<!--", start) else ">"
+            end = page.find(close, start + 2)
+            return start, end + len(close) if end >= 0 else len(page), False, "", "", quotes
+        start = page.find("<", start + 1)
+    return None
+
+
 def parse(page: str) -> tuple[Element, list[Element]]:
     """The page's tree and its elements in document order. Elements left open end with their parent."""
     root = Element("html", "", None)
-    at, position, elements = root, 0, [root]
+    at, position, elements, open_tags = root, 0, [root], Counter()
 
-    def close(tags: set[str], limits: set[str]) -> None:
+    def leave(element: Element) -> None:
+        """End ``element`` and all that is open in it."""
         nonlocal at
-        node = at
+        while at is not element.parent:
+            open_tags[at.tag] -= 1
+            at = at.parent
+
+    def close(names: set[str], limits: set[str]) -> None:
+        if not any(open_tags[name] for name in names):
+            return
+        node, outermost = at, None
         while node.parent is not None and node.tag not in limits:
-            if node.tag in tags:
-                at = node.parent
+            if node.tag in names:
+                outermost = node
             node = node.parent
+        if outermost:
+            leave(outermost)
 
-    while match := MARKUP.search(page, position):
-        if match.start() > position:
-            at.parts.append(page[position:match.start()])
-        position = match.end()
-        tag = (match[2] or "").lower()
-        if not tag or tag == "html":
+    quotes = True
+    while found := next_tag(page, position, quotes):
+        start, end, closing, name, attributes, quotes = found
+        if start > position:
+            at.parts.append(page[position:start])
+        position = end
+        if not name or name == "html":
             continue
-        if match[1]:
-            node = at
-            while node.parent is not None and node.tag != tag:
-                node = node.parent
-            if node.parent is not None:
-                at = node.parent
+        if closing:
+            if open_tags[name]:
+                node = at
+                while node.tag != name:
+                    node = node.parent
+                leave(node)
             continue
-        if tag not in INLINE:
+        if name not in INLINE:
             close({"p"}, {"table", "td", "th", "article", "section", "div", "main", "body", "li", "blockquote"})
-        if tag in CLOSED_BY:
-            close(*CLOSED_BY[tag])
-        if tag not in HEAD_PARTS:
+        if name in CLOSED_BY:
+            close(*CLOSED_BY[name])
+        if name not in HEAD_PARTS:
             close({"head"}, {"body"})
-        element = Element(tag, match[3], at)
+        element = Element(name, attributes, at)
         at.parts.append(element)
         elements.append(element)
-        if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, position)
-            position = end.end() if end else len(page)
-        elif tag not in VOID:
+        if name in RAW:
+            closed = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, position)
+            position = closed.end() if closed else len(page)
+        elif name not in VOID:
             at = element
+            open_tags[name] += 1
     at.parts.append(page[position:])
     return root, elements
 
@@ -108,10 +154,7 @@ def is_boilerplate(element: Element, holds_article: bool) -> bool:
     tag = element.tag
     if tag in SKIPPED:
         return True
-    inside_article, node = False, element.parent
-    while node is not None and not inside_article:
-        inside_article, node = node.tag in ("article", "main"), node.parent
-    if tag == "header" and not inside_article:
+    if tag == "header" and not element.in_article:
         return not holds_article
     if not element.attributes.strip():
         return False
@@ -125,46 +168,43 @@ def is_boilerplate(element: Element, holds_article: bool) -> bool:
     return found.get("role") in ROLES
 
 
-def is_prose(element: Element) -> bool:
-    """Whether all text of a measured element is in headings and paragraphs, with few links."""
-    if not element.chars or 4 * element.link_chars > element.chars:
-        return False
-    waiting = [element]
-    while waiting:
-        e = waiting.pop()
-        if e.tag not in PROSE:
-            if any(isinstance(p, str) and p.strip() for p in e.parts):
-                return False
-            waiting += e.children()
-    return True
-
-
 def is_named_boilerplate(element: Element, page: Element) -> bool:
-    """Whether a measured element's names rule it out, given its text."""
-    if not element.names or 2 * element.chars > page.chars:
+    """Whether a measured element's names rule it out, given its text and the rest of the page."""
+    if not element.names or element.headline:
         return False
-    if element.names & FOREIGN:
+    if element.names & FOREIGN and page.prose_chars - element.prose_chars >= LITTLE_TEXT:
         return True
-    if element.tag == "article" or element.names == {"widget"} and is_prose(element):
+    if 2 * element.chars > page.chars or element.tag == "article" or element.names == {"widget"} and is_prose(element):
         return False
-    return element.chars - element.link_chars < LITTLE_TEXT or 2 * element.link_chars > element.chars
+    return element.plain < max(LITTLE_TEXT, page.plain / 10) or 2 * element.link_chars > element.chars
+
+
+def is_prose(element: Element) -> bool:
+    """Whether all text of a measured element is in headings and paragraphs, with few links."""
+    return element.prose and element.chars > 0 and 4 * element.link_chars <= element.chars
 
 
 def measure(elements: list[Element]) -> None:
     """Characters, tags and densities of all elements, children first."""
     for e in elements:
-        e.chars = e.tags = e.link_chars = e.link_tags = 0
-        e.density = 0.0
+        e.clear()
     for e in reversed(elements):
         if e.skipped:
             continue
-        e.chars += sum(len(p.strip()) for p in e.parts if isinstance(p, str))
+        own = sum(len(p.strip()) for p in e.parts if isinstance(p, str))
+        e.chars += own
+        if e.tag in PROSE:
+            e.prose, e.prose_chars, e.headline = True, e.plain, e.tag == "h1" or e.headline
+        elif own:
+            e.prose = False
         if e.tag == "a":
             e.link_chars, e.link_tags = e.chars, e.tags + 1
         if e.parent is not None:
             up = e.parent
             up.chars, up.tags = up.chars + e.chars, up.tags + e.tags + 1
             up.link_chars, up.link_tags = up.link_chars + e.link_chars, up.link_tags + e.link_tags
+            up.prose_chars, up.headline = up.prose_chars + e.prose_chars, up.headline or e.headline
+            up.prose = up.prose and (e.prose or not e.chars)
     page = elements[0]
     linked = page.link_chars / max(1, page.chars)
     for e in elements:
@@ -177,6 +217,45 @@ def measure(elements: list[Element]) -> None:
                 e.density /= 2
 
 
+def drop_link_sections(article: Element) -> None:
+    """Leave out the article's sections that have a heading over little but links."""
+    waiting = article.children()
+    while waiting:
+        e = waiting.pop()
+        if e.tag in ("div", "section") and e.link_tags > 1 and any(c.tag in HEADINGS for c in e.children()) \
+                and 2 * e.link_chars > e.chars - sum(c.chars for c in e.children() if c.tag in HEADINGS):
+            e.skipped = True
+        else:
+            waiting += e.children()
+
+
+def drop_neighbours(article: Element) -> None:
+    """Leave out what stands beside the article's path to the root and isn't part of it."""
+    path = [article]
+    while path[-1].parent is not None:
+        path.append(path[-1].parent)
+    threshold = min((e.density for e in path if e.tag != "html"), default=0.0)
+    headed = False
+    for below, holder in reversed(list(zip(path, path[1:]))):
+        before, kept = True, []
+        for part in holder.parts:
+            if part is below:
+                before = False
+            elif isinstance(part, str):
+                if part.strip() and len(part.strip()) < LITTLE_TEXT:
+                    continue
+            elif not part.skipped and part.chars:
+                heading = part.tag in HEADINGS or part.prose and all(c.tag in HEADINGS for c in part.children())
+                if before and heading and is_prose(part):
+                    headed = True
+                elif not (is_prose(part) and before and headed
+                          or is_prose(part) and part.tag in PROSE and part.plain >= LITTLE_TEXT
+                          or 4 * part.plain >= article.plain and part.density >= threshold):
+                    continue
+            kept.append(part)
+        holder.parts = kept
+
+
 def block_texts(element: Element) -> list[list[str]]:
     """The texts below ``element`` by block; every element that isn't inline begins and ends a block."""
     blocks: list[list[str]] = [[]]
@@ -217,26 +296,24 @@ def main_text(page: str | None) -> str:
     best = max((e for e in elements if not e.skipped), key=lambda e: sum(c.density for c in e.children()))
     if not best.children():
         best = max((e for e in elements if not e.skipped), key=lambda e: e.density)
-    path = [best]
-    while path[-1].parent is not None:
-        path.append(path[-1].parent)
-    whole = [e for e in path if e.tag in ("article", "main")]
-    if whole:
-        blocks = block_texts(whole[-1])
-    else:
-        threshold = min(e.density for e in path if e.tag != "html" or len(path) == 1)
-        on_path, top = {id(e) for e in path}, path[-1]
-        for e in elements:
-            if e is not best and e.parent is not None and id(e.parent) in on_path and e.parent is not best \
-                    and id(e) not in on_path and e.density < threshold and not is_prose(e):
-                e.skipped = True
-        blocks = block_texts(top)
+    while best.tag in INLINE:
+        best = best.parent
+    node = best
+    while node is not None:
+        best, node = node if node.tag == "article" else best, node.parent
+    drop_link_sections(best)
+    drop_neighbours(best)
+    blocks = block_texts(root)
     lines = (" ".join(html.unescape("".join(b)).split()) for b in blocks)
     return "\n".join(line for line in lines if line)
 
 
 def extract(pages: DataFrame, source: str = "html") -> DataFrame:
-    """``pages`` with ``text``, the main text of its ``source`` column, which is dropped; a ``text`` column is replaced."""
+    """``pages`` with ``text``, the main text of its ``source`` column, which is dropped; a ``text`` column is replaced.
+
+    Null and empty pages, and pages without text, have an empty text. Repeated rows and columns of any other name are kept; an
+    empty table stays empty. Time grows in proportion to a page's length, also where tags are left open.
+    """
     others = [c for c in pages.columns if c not in (source, "text")]
     pages = pages.select(*others, F.col(source).cast("string"))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import re
 import struct
 import zlib
@@ -42,10 +43,14 @@ def gzip_member(data: bytes) -> bytes:
             + struct.pack("<II", zlib.crc32(data), len(data) & 0xFFFFFFFF))
 
 
+def payload_digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def record(kind: str, identity: str, uri: str | None, refers_to: str | None, payload: bytes) -> bytes:
     """An HTTP response record, or a revisit record with the response's headers alone."""
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    digest = payload_digest(payload)
     if kind == "response":
         block += payload
     head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{identity}>", f"WARC-Payload-Digest: sha1:{digest}"]
@@ -102,6 +107,8 @@ class WarcReader(DataSourceReader):
 
     def __init__(self, schema: StructType, options: dict):
         self.columns, self.path, self.filters = schema.fieldNames(), options["path"], []
+        self.files = json.loads(options["files"]) if "files" in options else None
+        self.check = options.get("check", "false") == "true"
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
         """Keep equality, membership, prefix and not-null tests on header fields; return the others."""
@@ -115,7 +122,10 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[Files]:
         store, path = resolve(self.path)
         prefix = self.path[:len(self.path) - len(path)] if "://" in self.path else ""
-        found = store.get_file_info(fs.FileSelector(path, recursive=True, allow_not_found=True))
+        if self.files is None:
+            found = store.get_file_info(fs.FileSelector(path, recursive=True, allow_not_found=True))
+        else:
+            found = store.get_file_info([resolve(f)[1] for f in self.files]) if self.files else []
         parts, size = [[]], 0
         for info in sorted((i for i in found if i.is_file and ".warc" in i.base_name), key=lambda i: i.path):
             if parts[-1] and size + info.size > PARTITION_BYTES:
@@ -138,7 +148,7 @@ class WarcReader(DataSourceReader):
                             for c in self.columns])
         rows, size = [], 0
         for path in partition.paths:
-            for fields in records(path, self.wanted, "payload" in self.columns):
+            for fields in records(path, self.wanted, "payload" in self.columns or self.check):
                 rows.append({c: fields[c] for c in self.columns})
                 size += len(fields["payload"] or b"") + 200
                 if size > 8 << 20:
@@ -191,8 +201,14 @@ def records(path: str, wanted, with_payload: bool) -> Iterator[dict]:
                 is_http = found.get("content-type", "").startswith("application/http")
                 declared = header_fields(http).get("content-length") if is_http else found.get("content-length")
                 stored = int(found.get("content-length", 0)) - (len(http) + 4 if is_http else 0)
-                fields["payload_bytes"] = int(declared or stored)
-                fields["payload"] = (payload if is_http else block)[:max(0, stored)] if with_payload and fields["record_type"] != "revisit" else None
+                fields["payload_bytes"], fields["payload"] = int(declared or stored), None
+                if with_payload and fields["record_type"] != "revisit":
+                    fields["payload"] = payload = (payload if is_http else block)[:max(0, stored)]
+                    digest = payload_digest(payload)
+                    if len(payload) != fields["payload_bytes"] or re.fullmatch("[A-Z2-7]{32}", fields["payload_digest"] or digest) \
+                            and digest != (fields["payload_digest"] or digest):
+                        raise ValueError(f"damaged payload: {fields['record_id']} in {path}")
+                    fields["payload_digest"] = fields["payload_digest"] or digest
                 yield fields
 
 
@@ -210,12 +226,20 @@ class WarcSource(DataSource):
         return WarcReader(schema, self.options)
 
 
-def read_warc(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
-    """The records of the archives in ``folder``; only ``columns`` are read, if given."""
+def read_warc(spark: SparkSession, folder: str, columns: list[str] | None = None, files: list[str] | None = None,
+              check: bool = False) -> DataFrame:
+    """The records of the archives in ``folder``; only ``columns`` are read, if given.
+
+    ``files`` names the archives to read, as ``write_warc`` returns them, and leaves out what failed tasks left behind. Each
+    payload that is read is compared with its record's length and SHA-1 digest, and a difference is an error; ``check``
+    does so even if payloads aren't asked for.
+    """
     ship_package(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
-    reader = spark.read.format("warc")
+    reader = spark.read.format("warc").option("check", str(check).lower())
+    if files is not None:
+        reader = reader.option("files", json.dumps(files))
     if columns:
         reader = reader.schema(", ".join(c for c in SCHEMA.split(", ") if c.split()[0] in columns))
     return reader.load(folder)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
 
 import numpy as np
 import pytest
 
-from cohortkit.llm import chat, main_text, vector_graph, warc
+from cohortkit.llm import chat, jobs, main_text, vector_graph, warc
 from cohortkit.session import scratch_path
 
 
@@ -25,6 +26,39 @@ def test_archives_round_trip(spark):
     assert {r.record_id for r in some.collect()} == {"urn:page:3", "urn:page:4"}
 
 
+def test_archives_left_by_failed_tasks_are_not_read(spark):
+    pages = spark.createDataFrame([(i, f"http://a/{i}", f"<p>{i % 7}</p>") for i in range(10)], "page_id long, url string, html string")
+    folder = scratch_path(spark, "warc")
+    files = warc.write_warc(pages, folder)
+    with open(files[0], "rb") as f:
+        data = f.read()
+    for name, kept in (("copy", data), ("half", data[:len(data) // 2])):  # as a repeated and a lost task leave them
+        with open(f"{folder}/pages-{name}.warc.gz", "wb") as f:
+            f.write(kept)
+    rows = warc.read_warc(spark, folder, ["record_id", "payload_digest"], files, check=True).collect()
+    assert sorted(r.record_id for r in rows) == [f"urn:page:{i}" for i in range(10)]
+
+
+def test_damaged_payloads_are_an_error(spark):
+    folder = scratch_path(spark, "warc")
+    with open(warc.write_warc(spark.createDataFrame([(1, "u", "text")], "page_id long, url string, html string"), folder)[0], "wb") as f:
+        f.write(warc.gzip_member(warc.record("response", "urn:page:1", "u", None, b"text").replace(b"\r\n\r\ntext", b"\r\n\r\ntaxt")))
+    with pytest.raises(Exception, match="damaged payload"):
+        warc.read_warc(spark, folder, ["record_id"], check=True).collect()
+    assert warc.read_warc(spark, folder, ["record_id"]).count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_archived_pages_equal_the_table(spark, data_dir, folder):
+    pages = [(r.page_id, (r.html or "").encode()) for r in spark.read.parquet(f"{data_dir}/{folder}/pages.parquet").collect()]
+    first = {}
+    for key, payload in sorted(pages, key=lambda p: p[0]):
+        first.setdefault(payload, key)
+    digest = lambda b: base64.b32encode(hashlib.sha1(b).digest()).decode()
+    want = sorted((k, len(b), digest(b), "response" if first[b] == k else "revisit", None if first[b] == k else first[b]) for k, b in pages)
+    assert sorted(tuple(r) for r in jobs.archived_pages(spark, f"{data_dir}/{folder}").collect()) == want
+
+
 def test_chats_come_back_with_their_loss_text(spark, monkeypatch):
     monkeypatch.setattr(chat, "PART_ROWS", 3)
     # Made up: texts and a role that imitate control strings.
@@ -64,6 +98,37 @@ def test_main_text_keeps_dense_text_whatever_its_name():
     assert main_text.main_text(plain) == "\n".join(["A short heading", lead, *body])
 
 
+def test_main_text_leaves_out_comments_longer_than_the_article():
+    # Made-up pages.
+    article = "<h1>Head</h1>" + "".join(f"<p>{('word%d ' % i) * 12}</p>" for i in range(3))
+    want = "\n".join(["Head", *((("word%d " % i) * 12).strip() for i in range(3))])
+    said = "".join(f"<p>{'reply ' * 40}</p>" for _ in range(20))
+    for wrap in ("<article>{}{}</article>", "<div>{}</div>{}", "<main>{}{}</main>"):
+        for part in ('<div class="comments">{}</div>', '<div class="replies">{}</div>', '<ol class="responses"><li>{}</ol>',
+                     '<div class="adsbygoogle">{}</div>'):
+            assert main_text.main_text("<body>" + wrap.format(article, part.format(said))) == want
+    assert "reply" in main_text.main_text(f'<body><div class="comments">{said}</div>')
+
+
+def test_main_text_leaves_out_what_stands_beside_it():
+    # A made-up page without an article element, and one with sections that aren't part of the article.
+    text = [(f"sentence{i} " * 30).strip() for i in range(5)]
+    body = "<h1>Head</h1>" + "".join(f"<p>{t}</p>" for t in text)
+    page = f"""<body><div><p>Free shipping on all orders over 50.</p></div><div><div>{body}</div></div>
+    <div><h3>About this blog</h3><p>{"I write about many things that I like. " * 4}</p></div><p>&copy; 2024 Someone</p></body>"""
+    assert main_text.main_text(page) == "\n".join(["Head", *text])
+    page = f"""<body><main>{body}<section><h2>More stories</h2><ul><li><a href=/>Another story to read</a><li><a href=/>One more</a></ul>
+    </section><div class="author-bio"><p>Somebody writes here since last year.</p></div></main></body>"""
+    assert main_text.main_text(page) == "\n".join(["Head", *text])
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<x-y>", "<a title='", "<p><b>", "<li>", "</p>", "<!--", "<div class=widget>", "< ", "<td>"])
+def test_main_text_of_a_long_broken_page_takes_seconds(piece):
+    start = time.process_time()
+    main_text.main_text("<p>" + "text " * 50 + "</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 30
+
+
 @pytest.mark.parametrize("fan, cluster", [(1_000, 400), (12, 20)])
 def test_vector_links_equal_all_pairs(spark, monkeypatch, fan, cluster):
     monkeypatch.setattr(vector_graph, "FAN", fan)
