@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cohortkit.llm.fm_index import FMIndex, repeated_ranges
 from cohortkit.llm.text_blocks import Block, arrow_map, blocks, mix, run_hashes
@@ -159,11 +160,12 @@ def remove_repeats(docs: DataFrame, window: int = 35, words_only: bool = False)
     space, or is the kept words joined by one space with ``words_only``. Null texts have no words and become empty with
     ``words_only``. Repeated rows repeat each other. n_chars, if there, is renewed.
     """
-    columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    keyed = docs.select(*columns, F.xxhash64("text").alias("text_key"))
-    spans = repeated_spans(keyed.select("text_key", F.col("text").cast("string")), window)
-    joined = keyed.join(spans, "text_key", "left").select(*columns, "copies", "spans")
-    at = columns.index("text")
+    docs = docs.drop("n_words", "n_removed")
+    columns, at = docs.columns, docs.columns.index("text")
+    numbered = [f"c{i}" for i in range(len(columns))]  # so that no name of the input meets one of those below
+    keyed = docs.toDF(*numbered).withColumn("text_key", F.xxhash64(numbered[at]))
+    spans = repeated_spans(keyed.select("text_key", F.col(numbered[at]).cast("string").alias("text")), window)
+    joined = keyed.join(spans, "text_key", "left").select(*numbered, "copies", "spans")
 
     def run(batch):
         copies, spans = batch.column(len(columns)).to_pylist(), batch.column(len(columns) + 1).to_pylist()
@@ -183,7 +185,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, words_only: bool = False)
             yield pa.RecordBatch.from_arrays([*arrays, pa.array(np.diff(block.bounds)), pa.array(removed, pa.int64())],
                                              names=[*columns, "n_words", "n_removed"])
 
-    schema = joined.select(*columns, F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
+    schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     out = arrow_map(joined, run, schema)
     return out.withColumn("n_chars", F.length("text").cast(schema["n_chars"].dataType)) if "n_chars" in columns else out
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortkit.llm import byte_bpe, minhash, packing, quality, substrings, token_files
@@ -126,6 +127,15 @@ def test_repeats_equal_counting_every_window(docs, monkeypatch, hot):
     assert Counter((r.doc_id, r.n_words, r.n_removed, r.text) for r in rows) == want
 
 
+def test_stages_keep_columns_of_any_name(spark, docs):
+    names = ["text_key", "copies", "spans", "row_key", "group_key", "lines", "c0"]
+    more = docs.drop("n_words").withColumns({name: F.lit("own") for name in names})
+    for stage in (corpus_pipeline.quality_rules, corpus_pipeline.drop_near_copies, corpus_pipeline.drop_repeated_passages):
+        rows = stage(spark, more, "").collect()
+        assert rows and all(r[name] == "own" for r in rows for name in names)
+    assert corpus_pipeline.pack_sequences(spark, more, "").count()
+
+
 @pytest.mark.parametrize("size", [50, 100])
 def test_repeats_of_long_windows(spark, size):
     rng = np.random.default_rng(1)
