@@ -6,22 +6,30 @@ one count per year; the additive model takes one pass over the sales a step.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from cohortkit.functions.columns import seeded_uniform
 from cohortkit.operators import logistic
 from cohortkit.operators.iterate import sum_partials
-from cohortkit.operators.keys import group_quantiles
+from cohortkit.operators.keys import group_quantiles, rank_within
+from cohortkit.operators.margins import Features, Problem, Setting, fit_margins, held_out
 from cohortkit.operators.stats import small_frame
 from cohortkit.plans.common import materialize
-from cohortkit.session import ship_package
+from cohortkit.session import scratch_path, ship_package
 from cohortkit.sources.tables import read_table
 
 SHARE = 0.9
 TERMS = {"year_built": 4.0, "gr_liv_area": 5.0}  # degrees of freedom
 KNOTS = 12
+MARGIN_PREDICTORS = ["gr_liv_area", "year_built", "overall_qual", "lot_area"]
+MARGIN_GRID = [Setting("radial", width, cost) for cost in (0.1, 1.0, 10.0, 100.0) for width in (0.1, 0.01, 0.001)]
+LANDMARKS = 150
 
 
 def flagged_sales(spark: SparkSession, root: str, columns: list[str], threshold: float | None = None) -> DataFrame:
@@ -135,3 +143,126 @@ def high_price_term_effects(spark: SparkSession, root: str, threshold: float | N
         areas.select("term", F.lit(None).cast("double"), "level", "effect", "error"))
     return both.select("term", "x", "level", "effect", (F.col("effect") - 2 * F.col("error")).alias("low"),
                        (F.col("effect") + 2 * F.col("error")).alias("high"), F.lit(intercept).alias("intercept"))
+
+
+@dataclass
+class TunedMargin:
+    """A radial margin classifier of the flag, with the rows it was tuned on (sale_id, is_train, fold, flag, predictors)."""
+
+    rows: DataFrame
+    names: list[str]
+    centre: np.ndarray
+    scale: np.ndarray
+    only: int | None                      # the training sales' flag if all are equal; then there is no model
+    features: Features | None = None
+    weights: np.ndarray | None = None
+    by_fold: dict[int, np.ndarray] | None = None
+
+
+def tuned_margin(spark: SparkSession, root: str, names: list[str], seed: int, folds: int = 3, share: float = 0.7) -> TunedMargin:
+    """Train on a seeded ``share`` of the sales; cost and width have the best cross-validated accuracy, ties to the first."""
+    sales = flagged_sales(spark, root, ["sale_id", *names]).withColumns({"all": F.lit(0), "draw": seeded_uniform(seed, "sale_id")})
+    placed = materialize(rank_within(sales, "all", ["draw", "sale_id"], "place"))
+    split = placed.withColumn("is_train", F.col("place") < int(share * placed.count())).withColumn("fold", (F.col("place") % folds).cast("int"))
+    train = split.where("is_train")
+    middle = [group_quantiles(train, "all", c, [0.5]).collect() for c in names]
+    middle = [float(m[0]["q"][0]) if m else 0.0 for m in middle]
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(m)) for c, m in zip(names, middle)}
+    split = split.select("sale_id", "is_train", "fold", "flag", *[e.alias(c) for c, e in filled.items()])
+    train = split.where("is_train")
+    found = train.agg(F.min("flag"), F.max("flag"), *[F.avg(c) for c in names], *[F.stddev_pop(c) for c in names]).collect()[0]
+    if found[0] is None or found[0] == found[1]:
+        return TunedMargin(split, names, np.zeros(len(names)), np.ones(len(names)), int(found[0] or 0))
+    centre, scale = np.array(found[2:2 + len(names)]), np.array([s or 1.0 for s in found[2 + len(names):]])
+    scaled = materialize(split.select("sale_id", "is_train", "fold", "flag", *[((F.col(c) - F.lit(float(m))) / F.lit(float(s))).alias(c)
+                                                                             for c, m, s in zip(names, centre, scale)]))
+    train = scaled.where("is_train")
+    landmarks = np.array([tuple(r) for r in train.orderBy(F.xxhash64("sale_id")).limit(LANDMARKS).select(*names).collect()], float)
+    columns = ["fold", "flag", *names]
+    problems = [Problem(s, k, 1.0) for s in MARGIN_GRID for k in range(folds)]
+    fitted = dict(zip(problems, fit_margins(train, columns, landmarks, problems)))
+    signed = fitted | {Problem(p.setting, p.fold, 0.0): -w for p, w in fitted.items()}
+    right = held_out(train, columns, landmarks, MARGIN_GRID, signed, [0.0, 1.0], list(range(folds)))
+    best = MARGIN_GRID[int(np.argmax(right))]
+    weights, = fit_margins(train, columns, landmarks, [Problem(best, None, 1.0)])
+    return TunedMargin(scaled, names, centre, scale, None, Features(best.kernel, best.shape, landmarks), weights,
+                       {k: fitted[Problem(best, k, 1.0)] for k in range(folds)})
+
+
+def calibrate(model: TunedMargin, steps: int = 50) -> tuple[float, float]:
+    """(a, b) so that 1 / (1 + exp(-(a + b * score))) is the chance of the flag, from training scores by models without the row.
+
+    The flags are drawn a little towards each other, so that scores which separate them have a finite fit too.
+    """
+    columns = ["fold", "flag", *model.names]
+    train = model.rows.where("is_train")
+    counts = {r["flag"]: r["count"] for r in train.groupBy("flag").count().collect()}
+    high, low = (counts[1.0] + 1) / (counts[1.0] + 2), 1 / (counts[0.0] + 2)
+    fit = np.array([np.log(counts[1.0] / counts[0.0]), 0.0])
+    features, by_fold = model.features, model.by_fold
+    for _ in range(steps):
+        def stats(x, fit=fit):
+            phi, score = features(x[:, 2:]), np.zeros(len(x))
+            for k, w in by_fold.items():
+                own = x[:, 0] == k
+                score[own] = phi[own] @ w
+            b = np.column_stack([np.ones(len(x)), score])
+            p = logistic.chance(b @ fit)
+            return np.r_[((b * (p * (1 - p))[:, None]).T @ b).ravel(), b.T @ (np.where(x[:, 1] > 0, high, low) - p)]
+
+        sums = sum_partials(train, columns, stats, 6)
+        step = np.linalg.solve(sums[:4].reshape(2, 2) + 1e-9 * np.eye(2), sums[4:])
+        fit = fit + step / max(1.0, np.abs(step).max() / 5)
+        if np.abs(step).max() < 1e-8:
+            return float(fit[0]), float(fit[1])
+    raise RuntimeError("the calibration did not settle")
+
+
+def scored(model: TunedMargin, rows: DataFrame, name: str = "score") -> DataFrame:
+    """``rows`` with the model's decision value of its scaled predictors."""
+    places, features, weights = [rows.columns.index(c) for c in model.names], model.features, model.weights
+
+    def run(batches):
+        for batch in batches:
+            x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in places])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(features(x) @ weights)], names=[*batch.schema.names, name])
+
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField(name, DoubleType())]))
+
+
+def kernel_svm_classifier(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Test sales with their flag, the class a radial margin classifier gives them, and the chance of a high price.
+
+    If all training flags are equal, class and chance are that flag.
+    """
+    model = tuned_margin(spark, root, MARGIN_PREDICTORS, seed)
+    test, actual = model.rows.where("NOT is_train"), F.col("flag").cast("int").alias("actual")
+    if model.only is not None:
+        return test.select("sale_id", actual, F.lit(model.only).alias("predicted"), F.lit(float(model.only)).alias("prob"))
+    a, b = calibrate(model)
+    return scored(model, test).select("sale_id", actual, (F.col("score") > 0).cast("int").alias("predicted"),
+                                      (1 / (1 + F.exp(-(F.lit(a) + F.lit(b) * F.col("score"))))).alias("prob"))
+
+
+def high_price_decision_surface(spark: SparkSession, root: str, steps: int = 75, seed: int = 42) -> DataFrame:
+    """The decision value of a radial margin classifier on living area and year built, over an even grid of both.
+
+    Training sales on or inside the margin are written to the shared folder as ``margin-sales``. If all training flags are
+    equal, the class is that flag and there is no value.
+    """
+    names = ["gr_liv_area", "year_built"]
+    model = tuned_margin(spark, root, names, seed)
+    ends = model.rows.agg(*[f(c) for c in names for f in (F.min, F.max)]).collect()[0]
+    step = lambda c: F.col(c).cast("double") - 1
+    grid = spark.range(steps * steps).select((F.col("id") / steps + 1).cast("int").alias("area_step"), (F.col("id") % steps + 1).cast("int").alias("year_step"))
+    grid = grid.select("*", *[(F.lit(float(low)) + step(s) * F.lit(float(high - low) / (steps - 1))).alias(c)
+                              for c, s, low, high in zip(names, ("area_step", "year_step"), ends[::2], ends[1::2])])
+    if model.only is None:
+        inside = scored(model, model.rows.where("is_train")).where((2 * F.col("flag") - 1) * F.col("score") <= 1)
+        inside.select("sale_id", "flag", "score").write.parquet(scratch_path(spark, "margin-sales"))
+        grid = scored(model, grid).withColumn("predicted", (F.col("score") > 0).cast("int"))
+    else:
+        grid = grid.withColumns({"score": F.lit(None).cast("double"), "predicted": F.lit(model.only)})
+    original = [(F.col(c) * F.lit(float(s)) + F.lit(float(m))).alias(c) for c, m, s in zip(names, model.centre, model.scale)]
+    return grid.select("area_step", "year_step", *original, "score", "predicted")
