@@ -189,14 +189,18 @@ def cpt_arrays(table: CountTable, parents: dict[str, list[str]]) -> dict[str, np
 
 def joint_distribution(table: CountTable, parents: dict[str, list[str]]) -> np.ndarray:
     """P(all variables) on the full grid, axes in ``table.variables`` order."""
-    cpts = cpt_arrays(table, parents)
-    k = len(table.states)
-    joint = np.ones((k,) * len(table.variables))
-    idx = {v: i for i, v in enumerate(table.variables)}
-    for node in table.variables:
+    return joint_from_tables(cpt_arrays(table, parents), table.variables, parents)
+
+
+def joint_from_tables(cpts: dict[str, np.ndarray], variables: list[str], parents: dict[str, list[str]]) -> np.ndarray:
+    """The product of probability tables (axes: sorted parents, node) on the full grid, axes in ``variables`` order."""
+    k = cpts[variables[0]].shape[-1]
+    joint = np.ones((k,) * len(variables))
+    idx = {v: i for i, v in enumerate(variables)}
+    for node in variables:
         pa = sorted(parents.get(node, []))
         axes = [idx[p] for p in pa] + [idx[node]]
-        shape = [1] * len(table.variables)
+        shape = [1] * len(variables)
         arr = cpts[node]
         order = np.argsort(axes)
         arr = np.transpose(arr, order)
@@ -268,3 +272,27 @@ def constraint_skeleton(table: CountTable, alpha: float = 0.05) -> list[tuple[st
         else:
             out.append((a, b, False))
     return sorted(out)
+
+
+def check_tables(cpts: dict[str, np.ndarray], variables: list[str], parents: dict[str, list[str]], states: int) -> None:
+    """Raise an error for a network with a cycle, a missing probability, or a distribution that doesn't add up to 1."""
+    if not _acyclic(parents):
+        raise ValueError("the arcs form a cycle")
+    for node in variables:
+        table = np.asarray(cpts.get(node, np.nan), float)
+        if table.shape != (states,) * (len(parents.get(node, [])) + 1) or not np.isfinite(table).all() or (table < 0).any():
+            raise ValueError(f"{node}: a probability is missing")
+        if not np.allclose(table.sum(axis=-1), 1, atol=1e-9):
+            raise ValueError(f"{node}: a distribution doesn't add up to 1")
+
+
+def dirichlet_score(table: CountTable, parents: dict[str, list[str]], weight: float = 1.0) -> float:
+    """Log marginal likelihood under Dirichlet priors of total ``weight`` a variable, spread evenly over its table."""
+    total, k = 0.0, len(table.states)
+    for node in table.variables:
+        m = table.marginal([*parents.get(node, []), node]).reshape(-1, k)
+        prior = weight / m.size
+        for row in m[m.sum(axis=1) > 0]:
+            total += math.lgamma(k * prior) - math.lgamma(k * prior + row.sum())
+            total += sum(math.lgamma(prior + n) - math.lgamma(prior) for n in row)
+    return total

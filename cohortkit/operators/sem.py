@@ -137,8 +137,9 @@ class RamModel:
 
 
 def discrepancy(sigma: np.ndarray, s: np.ndarray) -> float:
-    sign, logdet = np.linalg.slogdet(sigma)
-    if sign <= 0:
+    try:
+        logdet = 2 * float(np.log(np.diag(np.linalg.cholesky(sigma))).sum())
+    except np.linalg.LinAlgError:  # no covariance matrix
         return np.inf
     return logdet + float(np.trace(s @ np.linalg.inv(sigma))) - np.linalg.slogdet(s)[1] - s.shape[0]
 
@@ -190,9 +191,10 @@ class SemFit:
         return chi2, df, chi2_sf(chi2, df) if df > 0 else None
 
 
-def fit_sem(model: RamModel, s: np.ndarray, n: int, max_iter: int = 500, tol: float = 1e-10) -> SemFit:
+def fit_sem(model: RamModel, s: np.ndarray, n: int, max_iter: int = 500, tol: float = 1e-10,
+            start: np.ndarray | None = None) -> SemFit:
     """Maximum-likelihood fit of ``model`` to covariance ``s`` (divisor n) by Fisher scoring."""
-    theta = model.start(s)
+    theta = model.start(s) if start is None else start
     sigma, _, _ = model.implied(theta)
     f = discrepancy(sigma, s)
     converged = False
@@ -277,3 +279,54 @@ def modification_indices(fit: SemFit) -> list[tuple[Param, float, float]]:
             continue
         out.append((prm, float(n / 2.0 * grad[k] ** 2 / h), float(-grad[k] / h)))
     return out
+
+
+def fit_factors(factors: dict[str, list[str]], items: list[str], s: np.ndarray, n: int) -> SemFit:
+    """The confirmatory model of ``factors`` at the lowest minimum found from several starts.
+
+    ``s`` is the covariance of ``items``. Starts set each factor along one of the main axes of its items, or of half of
+    them; the item that lies closest to the axis gets the fixed loading, so the items' order doesn't matter.
+    """
+    place = {item: k for k, item in enumerate(items)}
+    sd = np.sqrt(np.diag(s))
+    axes = {}
+    for name, own in factors.items():
+        own = sorted(own)
+        at = [place[i] for i in own]
+        _, vectors = np.linalg.eigh(s[np.ix_(at, at)] / np.outer(sd[at], sd[at]))
+        axes[name] = own, [vectors[:, -1 - k] for k in range(min(3, len(own)))]
+    longest = max(factors, key=lambda f: (len(factors[f]), f))
+    starts = [dict.fromkeys(factors, 0)] + [{**dict.fromkeys(factors, 0), longest: k} for k in range(1, len(axes[longest][1]))]
+    best = None
+    for choice, spread in ((c, w) for c in starts for w in (1.0, 0.3)):
+        ordered, loads = {}, {}
+        for name, (own, vectors) in axes.items():
+            axis = vectors[choice[name]]
+            rank = np.argsort(-np.abs(axis), kind="stable")
+            ordered[name] = [own[i] for i in rank]
+            marker = rank[0]
+            loads |= {(name, own[i]): spread * axis[i] / axis[marker] * sd[place[own[i]]] / sd[place[own[marker]]] for i in rank}
+        model = RamModel(ordered)
+        at = [place[i] for i in model.observed]
+        theta = model.start(s[np.ix_(at, at)])
+        for k, free in enumerate(model.free):
+            if free.op == "=~":
+                theta[k] = loads[free.lhs, free.rhs]
+        fit = fit_sem(model, s[np.ix_(at, at)], n, max_iter=100, tol=1e-8, start=theta)
+        if best is None or fit.fmin < best.fmin:
+            best = fit
+    return fit_sem(best.model, best.s, n, tol=1e-12, start=best.theta)
+
+
+def robust_errors(fit: SemFit, fourth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(normal-theory, robust) standard errors of the free parameters.
+
+    ``fourth`` is the covariance over rows of the products of centred variables, in the order of ``np.tril_indices``.
+    """
+    i, j = np.tril_indices(fit.model.p)
+    sigma = fit.model.implied(fit.theta)[0]
+    slope = fit.model.derivatives(fit.theta, fit.model.free)[:, i, j].T
+    weight = np.linalg.inv(sigma[np.ix_(i, i)] * sigma[np.ix_(j, j)] + sigma[np.ix_(i, j)] * sigma[np.ix_(j, i)])
+    bread = np.linalg.inv(slope.T @ weight @ slope)
+    side = weight @ slope @ bread
+    return np.sqrt(np.diag(bread) / fit.n), np.sqrt(np.diag(side.T @ fourth @ side) / fit.n)

@@ -9,8 +9,10 @@ back to the rows as a broadcast of a table whose size is fixed by the levels.
 from __future__ import annotations
 
 import itertools
+import math
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ VARIABLES = ["fuse", "plea", "atti", "comm"]
 # Answer levels of every attitude column, in their natural order.
 STATES = ["Low", "Med", "High"]
 DEFAULT_ARCS = [("fuse", "atti"), ("plea", "atti"), ("atti", "comm")]
+EXPERT_ARCS = [("fuse", "atti"), ("plea", "atti"), ("fuse", "comm"), ("plea", "comm"), ("atti", "comm")]
+# An expert's chances of Low, Med and High for the variables without parents.
+EXPERT_CHANCES = {"fuse": [0.02, 0.26, 0.72], "plea": [0.01, 0.55, 0.44]}
+RIVAL_NETWORKS = {"independent": [], "chain": DEFAULT_ARCS, "full": EXPERT_ARCS, "learned": None}
 
 
 def load_answers(spark: SparkSession, root: str, cohort: str | None = "train") -> DataFrame:
@@ -185,3 +191,58 @@ def commitment_prediction_auc(spark: SparkSession, root: str) -> DataFrame:
             auc = max(wins, 2 * pairs - wins) / (2 * pairs) if pairs else None
             rows.append((state, a, b, auc, sum(of_a.values()), sum(of_b.values())))
     return small_frame(spark, rows, "state string, class_a string, class_b string, auc double, n_a bigint, n_b bigint")
+
+
+def expert_tables() -> dict[str, np.ndarray]:
+    """Default beliefs: a state of atti or comm is the likelier the more of its parents are in that state."""
+    tables, parents = {v: np.array(p) for v, p in EXPERT_CHANCES.items()}, parents_from_arcs(EXPERT_ARCS)
+    for node in ("atti", "comm"):
+        n = len(parents[node])
+        tables[node] = np.array([[(1 + combo.count(s)) / (3 + n) for s in range(len(STATES))]
+                                 for combo in itertools.product(range(len(STATES)), repeat=n)]).reshape((len(STATES),) * (n + 1))
+    return tables
+
+
+def expert_network_scores(spark: SparkSession, root: str, arcs: list[tuple[str, str]] | None = None,
+                          tables: dict[str, np.ndarray] | None = None) -> DataFrame:
+    """How likely an expert's network finds each respondent's answers, and the own ``comm`` given the others.
+
+    ``tables`` has P(node | parents) for each variable, with axes (sorted parents, node). An answer other than Low, Med or
+    High is unknown and summed over. There are 256 answer patterns; each is worked out once and joined to its respondents.
+    """
+    parents = parents_from_arcs(EXPERT_ARCS if arcs is None else arcs)
+    tables = tables or expert_tables()
+    bn.check_tables(tables, VARIABLES, parents, len(STATES))
+    joint = bn.joint_from_tables(tables, VARIABLES, parents)
+    log = lambda p: math.log(p) if p > 0 else None
+    rows = []
+    for pattern in itertools.product([*range(len(STATES)), None], repeat=len(VARIABLES)):
+        chance = lambda known: float(joint[tuple(slice(None) if s is None else s for s in known)].sum())
+        known = sum(s is not None for s in pattern)
+        own, others = chance(pattern), chance((*pattern[:-1], None))
+        rows.append((*["" if s is None else STATES[s] for s in pattern], known, log(own) if known else 0.0,
+                     own / others if pattern[-1] is not None and others > 0 else None))
+    found = small_frame(spark, rows, ", ".join(f"{v} string" for v in VARIABLES) + ", n_known int, log_lik double, comm_prob double")
+    answers = read_table(spark, root, "retention_answers", ["resp_id", *VARIABLES]).select(
+        "resp_id", *[F.when(F.col(v).isin(STATES), F.col(v)).otherwise("").alias(v) for v in VARIABLES])
+    return answers.join(F.broadcast(found), VARIABLES).select("resp_id", "n_known", "log_lik", "comm_prob")
+
+
+def network_score_comparison(spark: SparkSession, root: str, networks: dict[str, list[tuple[str, str]] | None] | None = None) -> DataFrame:
+    """Log-likelihood, AIC, BIC and Dirichlet score of rival networks, with ranks (1 is best; equal scores share one).
+
+    A network given as None is learned by hill climbing.
+    """
+    known = load_answers(spark, root).where(" AND ".join(f"{v} IN ({', '.join(map(repr, STATES))})" for v in VARIABLES))
+    table = bn.CountTable.from_frame(known, VARIABLES, STATES)
+    rows = []
+    for name, arcs in (networks or RIVAL_NETWORKS).items():
+        parents = bn.hill_climb(table) if arcs is None else parents_from_arcs(arcs)
+        size = sum((len(STATES) - 1) * len(STATES) ** len(own) for own in parents.values())
+        loglik = sum(bn.node_score(table, v, parents[v])[0] for v in VARIABLES)
+        rows.append((name, len(bn.arcs_of(parents)), size, loglik, loglik - size, loglik - size / 2 * math.log(max(1, table.n)),
+                     bn.dirichlet_score(table, parents)))
+    rank = lambda row, k: 1 + sum(other[k] > row[k] + 1e-9 * (1 + abs(row[k])) for other in rows)
+    return small_frame(spark, [(*row, *(rank(row, k) for k in (4, 5, 6))) for row in rows],
+                       "network string, n_arcs int, n_params int, loglik double, aic double, bic double, bde double, aic_rank int, "
+                       "bic_rank int, bde_rank int")

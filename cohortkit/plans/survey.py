@@ -8,16 +8,20 @@ partial row per replicate, and the replicate fits run as grouped tasks.
 
 from __future__ import annotations
 
+import itertools
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators import factor as fa
-from cohortkit.operators.iterate import fit_gaussian_mixtures
+from cohortkit.functions.dist import chi2_sf
+from cohortkit.operators.iterate import fit_gaussian_mixtures, sum_partials
 from cohortkit.operators.moments import (covariance_from_replicate, covariance_matrix, pairwise_correlations,
                                          replicate_moments)
-from cohortkit.operators.sem import RamModel, fit_indices, fit_sem, modification_indices
+from cohortkit.operators.sem import RamModel, fit_factors, fit_indices, fit_sem, modification_indices, robust_errors
 from cohortkit.operators.stats import small_frame
 from cohortkit.session import scratch_path, ship_package
 from cohortkit.sources.tables import read_table
@@ -171,6 +175,50 @@ def scale_reliability(spark: SparkSession, root: str, factors: dict[str, list[st
                                     "max_corr double, discriminant_ok boolean")
 
 
+def factor_merge_tests(spark: SparkSession, root: str, factors: dict[str, list[str]] | None = None) -> DataFrame:
+    """For each pair of factors, how much worse the confirmatory model fits with one factor in place of the two.
+
+    A small difference means that the two scales don't measure different things. Every fit is the best of several starts.
+    """
+    factors = factors or DEFAULT_FACTORS
+    items = [i for own in factors.values() for i in own]
+    n, _, cov = covariance_matrix(load_forms(spark, root), items)
+    full = fit_factors(factors, items, cov, n)
+    chi2, df, _ = full.chi_square()
+    c, index = full.total_covariance(), full.model.index
+    rows = []
+    for a, b in itertools.combinations(sorted(factors), 2):
+        rest = {f: own for f, own in factors.items() if f not in (a, b)}
+        merged, merged_df, _ = fit_factors({**rest, f"{a}+{b}": factors[a] + factors[b]}, items, cov, n).chi_square()
+        worse = max(0.0, merged - chi2)
+        rows.append((a, b, float(c[index[a], index[b]] / np.sqrt(c[index[a], index[a]] * c[index[b], index[b]])), worse,
+                     merged_df - df, chi2_sf(worse, merged_df - df)))
+    return small_frame(spark, rows, "factor_a string, factor_b string, correlation double, chi2_diff double, df_diff int, p_value double")
+
+
+def sem_robust_errors(spark: SparkSession, root: str, factors: dict[str, list[str]] | None = None) -> DataFrame:
+    """Free parameters of the satisfaction model with standard errors that hold for answers that aren't normal.
+
+    A second pass over the forms adds up the fourth moments that these errors need.
+    """
+    model = satisfaction_model(factors)
+    forms = load_forms(spark, root).select(*[F.col(c).cast("double").alias(c) for c in model.observed]).dropna()
+    n, means, cov = covariance_matrix(forms, model.observed)
+    fit = fit_sem(model, cov, n, tol=1e-14)
+    i, j = np.tril_indices(model.p)
+
+    def stats(x):
+        off = (x[:, i] - means[i]) * (x[:, j] - means[j]) - cov[i, j]
+        return (off.T @ off).ravel()
+
+    fourth = sum_partials(forms, model.observed, stats, len(i) ** 2).reshape(len(i), len(i)) / n
+    normal, robust = robust_errors(fit, fourth)
+    rows = [(p.lhs, p.op, p.rhs, float(t), float(a), float(b), float(t / b), math.erfc(abs(t / b) / math.sqrt(2)))
+            for p, t, a, b in zip(model.free, fit.theta, normal, robust)]
+    return small_frame(spark, rows, "lhs string, op string, rhs string, estimate double, normal_se double, robust_se double, z double, "
+                                    "p_value double")
+
+
 def satisfaction_model(factors: dict[str, list[str]] | None = None) -> RamModel:
     factors = dict(factors or DEFAULT_FACTORS)
     return RamModel({**factors, **SATISFACTION}, {"SAT": list(factors)})
