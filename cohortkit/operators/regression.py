@@ -102,12 +102,22 @@ def cross_validated_sse(grams: dict[int, np.ndarray], ridge: np.ndarray | float
 def elastic_net_gram(xtx: np.ndarray, xty: np.ndarray, n: float, lam: float, alpha: float,
                      beta0: np.ndarray | None = None, max_iter: int = 10000, tol: float = 1e-10) -> np.ndarray:
     """Coordinate descent on standardised, centred moments for
-    (1/2n) ||y - X b||^2 + lam (alpha ||b||_1 + (1 - alpha)/2 ||b||^2)."""
+    (1/2n) ||y - X b||^2 + lam (alpha ||b||_1 + (1 - alpha)/2 ||b||^2).
+
+    Once the right coefficients are left, with the right signs, the rest is one linear system.
+    """
     p = len(xty)
     beta = np.zeros(p) if beta0 is None else beta0.copy()
     diag = np.diag(xtx) / n
     grad = xty / n - xtx @ beta / n
-    for _ in range(max_iter):
+    for sweep in range(1, max_iter + 1):
+        if sweep % 5 == 0 and lam * (1 - alpha) > 0:
+            own, exact = np.flatnonzero(beta), np.zeros(p)
+            signs = np.sign(beta[own])
+            exact[own] = np.linalg.solve(xtx[np.ix_(own, own)] / n + lam * (1 - alpha) * np.eye(len(own)), xty[own] / n - lam * alpha * signs)
+            pull = np.abs((xty - xtx @ exact) / n - lam * (1 - alpha) * exact)
+            if (np.sign(exact[own]) == signs).all() and (pull <= lam * alpha * (1 + 1e-9) + 1e-13).all():
+                return exact
         delta = 0.0
         for j in range(p):
             if diag[j] <= 0:
