@@ -19,6 +19,7 @@ import numpy as np
 class PlsModel:
     blocks: dict[str, list[str]]
     paths: list[tuple[str, str]]
+    formative: tuple[str, ...] = ()  # constructs made up by their items: weights by regression (mode B), else by covariance
 
     @property
     def constructs(self) -> list[str]:
@@ -71,7 +72,8 @@ def fit_pls(model: PlsModel, corr: np.ndarray, tol: float = 1e-7, max_iter: int
 
     def normalise(c, w):
         r = corr[np.ix_(idx[c], idx[c])]
-        return w / np.sqrt(w @ r @ w)
+        w = w / np.sqrt(w @ r @ w)
+        return -w if (r @ w).sum() < 0 else w
 
     weights = {c: normalise(c, np.ones(len(idx[c]))) for c in cons}
 
@@ -104,6 +106,8 @@ def fit_pls(model: PlsModel, corr: np.ndarray, tol: float = 1e-7, max_iter: int
             for d in cons:
                 if inner[ci[d]] != 0:
                     cov += inner[ci[d]] * corr[np.ix_(idx[c], idx[d])] @ weights[d]
+            if c in model.formative:
+                cov = np.linalg.solve(corr[np.ix_(idx[c], idx[c])], cov)
             new[c] = normalise(c, cov)
         change = max(np.max(np.abs(new[c] - weights[c])) for c in cons)
         weights = new

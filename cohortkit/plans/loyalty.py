@@ -19,14 +19,16 @@ from cohortkit.operators import regression as rg
 from cohortkit.operators.moments import covariance_from_replicate, covariance_matrix, replicate_moments
 from cohortkit.operators.pls import PlsModel, fit_pls, htmt
 from cohortkit.operators.stats import small_frame
+from cohortkit.plans.common import materialize
 from cohortkit.plans.survey import SENTINEL, load_forms
-from cohortkit.session import ship_package
+from cohortkit.session import scratch_path, ship_package
 
 BLOCKS = {"image": ["imag1", "imag2"], "expectation": ["expe1", "expe2"],
           "value": ["val1", "val2", "val3"], "loyalty": ["loy1", "loy2", "loy3"]}
 PATHS = [("image", "value"), ("expectation", "value"), ("image", "loyalty"), ("value", "loyalty")]
 MODEL = PlsModel(BLOCKS, PATHS)
 ITEMS = MODEL.items
+FORMATIVE = PlsModel(BLOCKS, [("image", "loyalty"), ("expectation", "loyalty"), ("loyalty", "value")], ("image", "expectation", "value"))
 
 
 def imputed_items(spark: SparkSession, root: str) -> DataFrame:
@@ -224,3 +226,43 @@ def pls_predict_error(spark: SparkSession, root: str, folds: int = 10, seed: int
         F.sqrt(F.avg(F.col("ep") ** 2)).alias("rmse_pls"), F.avg(F.abs("ep")).alias("mae_pls"),
         F.sqrt(F.avg(F.col("el") ** 2)).alias("rmse_lm"), F.avg(F.abs("el")).alias("mae_lm"),
         (1 - F.sum(F.col("ep") ** 2) / F.sum(F.col("em") ** 2)).alias("q2_predict"))
+
+
+def pls_formative_constructs(spark: SparkSession, root: str, global_item: str = "loy1", replicates: int = 1000, seed: int = 42) -> DataFrame:
+    """Quality of items that make up image, expectation and value, in a path model where loyalty alone is reflective.
+
+    Per item: weight with bootstrap error and interval, correlation with the construct's score, and collinearity with the
+    construct's other items. ``redundancy`` is the multiple correlation of ``global_item`` with a formative construct's items.
+    Path coefficients and R-squared are written to the shared folder as a side table.
+    """
+    data = materialize(imputed_items(spark, root))
+    _, means, cov = covariance_matrix(data, ITEMS, ddof=1)
+    corr = _corr(cov)
+    fit = fit_pls(FORMATIVE, corr)
+    paths = [(s, t, fit.paths[s, t], fit.r2[t]) for s, t in FORMATIVE.paths]
+    small_frame(spark, paths, "source string, target string, coefficient double, target_r2 double") \
+        .coalesce(1).write.parquet(scratch_path(spark, "pls-formative-paths"))
+    ship_package(spark)
+
+    def refit(frame: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for row in frame.itertuples(index=False):
+            _, c = covariance_from_replicate(row.n, np.asarray(row.sums), np.asarray(row.cross), means)
+            try:
+                out += zip(ITEMS, np.concatenate(list(fit_pls(FORMATIVE, _corr(c)).weights.values())))
+            except np.linalg.LinAlgError:
+                continue
+        return pd.DataFrame(out, columns=["item", "value"])
+
+    moments = replicate_moments(data, "resp_id", ITEMS, replicates, seed, means)
+    boot = moments.groupBy("replicate").applyInPandas(refit, "item string, value double").groupBy("item").agg(
+        F.stddev_samp("value").alias("boot_sd"), F.percentile("value", 0.025).alias("ci_low"), F.percentile("value", 0.975).alias("ci_high"))
+    rows = []
+    for construct, items in BLOCKS.items():
+        own = [ITEMS.index(i) for i in items]
+        inverse = np.linalg.inv(corr[np.ix_(own, own)])
+        with_global = corr[own, ITEMS.index(global_item)]
+        redundancy = float(np.sqrt(with_global @ inverse @ with_global)) if construct in FORMATIVE.formative else None
+        rows += [(construct, item, fit.weights[construct][i], fit.loadings[construct][i], inverse[i, i], redundancy) for i, item in enumerate(items)]
+    found = small_frame(spark, rows, "construct string, item string, weight double, loading double, vif double, redundancy double")
+    return found.join(boot, "item", "left").select("construct", "item", "weight", "loading", "vif", "boot_sd", "ci_low", "ci_high", "redundancy")

@@ -103,3 +103,27 @@ def test_moderation_and_structure(spark, sf001):
     assert mod[0].r2_with >= mod[0].r2_without - 1e-12
     st = ly.pls_structural_quality(spark, sf001).collect()
     assert all(r.vif >= 1 for r in st)
+
+
+def test_formative_weights_match_regressions(spark, sf001):
+    rows = {r.item: r for r in ly.pls_formative_constructs(spark, sf001, replicates=60).collect()}
+    x = _items(sf001)
+    z = (x - x.mean(0)) / x.std(0, ddof=1)
+    blocks = {c: [ly.ITEMS.index(i) for i in items] for c, items in ly.BLOCKS.items()}
+    scores = {c: z[:, ix] @ [rows[ly.ITEMS[i]].weight for i in ix] for c, ix in blocks.items()}
+    for c, ix in blocks.items():
+        assert scores[c].std(ddof=1) == pytest.approx(1) and np.corrcoef(scores[c], z[:, ix].sum(axis=1))[0, 1] > 0
+        assert sum(rows[ly.ITEMS[i]].weight * rows[ly.ITEMS[i]].loading for i in ix) == pytest.approx(1)
+    for c in ("image", "expectation", "value"):
+        # Each of the three has loyalty as its only neighbour, so its weights are those of a regression of loyalty's score.
+        ix = blocks[c]
+        w = np.linalg.lstsq(z[:, ix], scores["loyalty"], rcond=None)[0]
+        w /= (z[:, ix] @ w).std(ddof=1)
+        assert np.allclose(w, [rows[ly.ITEMS[i]].weight for i in ix], atol=1e-5)
+        fitted = z[:, ix] @ np.linalg.lstsq(z[:, ix], z[:, ly.ITEMS.index("loy1")], rcond=None)[0]
+        assert rows[ly.ITEMS[ix[0]]].redundancy == pytest.approx(np.corrcoef(fitted, z[:, ly.ITEMS.index("loy1")])[0, 1])
+        for i in ix:
+            others = z[:, [j for j in ix if j != i]]
+            left = z[:, i] - others @ np.linalg.lstsq(others, z[:, i], rcond=None)[0]
+            assert rows[ly.ITEMS[i]].vif == pytest.approx(1 / (left.var() / z[:, i].var()))
+    assert rows["loy1"].redundancy is None and all(r.ci_low <= r.ci_high and r.boot_sd > 0 for r in rows.values())
