@@ -3,13 +3,15 @@
 File layout (little-endian): the ids as 16- or 32-bit integers, then the non-decreasing boundaries (ids before each
 document, and the total), then the sorted document ids, both as Elias-Fano sequences, then a fixed-size footer. An
 Elias-Fano sequence of n values below u keeps the low floor(log2(u/n)) bits of each value packed and the high parts
-as a unary bit vector, about 2 + log2(u/n) bits a value; position i is read with a select on the bit vector.
+as a unary bit vector, about 2 + log2(u/n) bits a value; position i is read with a select on the bit vector. Readers keep
+this form and a count for every ``SAMPLE`` bytes of the bit vector, and expand the boundaries of one run of documents at a time.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
+from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,8 @@ class EliasFano:
 
     def __init__(self, count: int, low_bits: int, base: int, low: np.ndarray, high: np.ndarray):
         self.count, self.low_bits, self.base, self.low, self.high = count, low_bits, base, low, high
-        ones = np.cumsum(np.unpackbits(high.reshape(-1, 1), axis=1).sum(axis=1)) if len(high) else np.zeros(0, int)
-        self.before = np.r_[0, ones]  # set bits before each byte of the high part
+        ones = [np.bitwise_count(high[at:at + SAMPLE]).sum(dtype=np.int64) for at in range(0, len(high), SAMPLE)]
+        self.before = np.cumsum([0, *ones])  # set bits before each block of SAMPLE bytes of the high part
 
     @classmethod
     def build(cls, values: np.ndarray) -> EliasFano:
@@ -64,20 +66,26 @@ class EliasFano:
 
     def select(self, i: int) -> int:
         """The position of set bit i in the high part."""
-        byte = int(np.searchsorted(self.before, i, "right")) - 1
-        return 8 * byte + int(np.flatnonzero(np.unpackbits(self.high[byte:byte + 1]))[i - self.before[byte]])
+        block = int(np.searchsorted(self.before, i, "right")) - 1
+        bits = np.unpackbits(self.high[block * SAMPLE:(block + 1) * SAMPLE])
+        return 8 * block * SAMPLE + int(np.flatnonzero(bits)[i - self.before[block]])
+
+    def __len__(self) -> int:
+        return self.count
 
     def __getitem__(self, i: int) -> int:
-        first = i * self.low_bits
-        span = self.low[first // 8:(first + self.low_bits + 7) // 8]
-        bits = np.unpackbits(span)[first % 8:first % 8 + self.low_bits]
-        return self.base + ((self.select(i) - i) << self.low_bits) + sum(1 << k for k in np.flatnonzero(bits).tolist())
-
-    def values(self) -> np.ndarray:
-        """The whole sequence."""
-        high = np.flatnonzero(np.unpackbits(self.high))[:self.count] - np.arange(self.count)
-        out = high.astype(np.int64) << self.low_bits
-        bits = np.unpackbits(self.low, count=self.count * self.low_bits).reshape(self.count, self.low_bits)
+        return int(self.span(i, i + 1)[0])
+
+    def span(self, start: int, stop: int) -> np.ndarray:
+        """The values at positions ``start`` to ``stop`` - 1."""
+        if start >= stop:
+            return np.zeros(0, np.int64)
+        first, last = self.select(start), self.select(stop - 1)
+        marks = np.flatnonzero(np.unpackbits(self.high[first // 8:last // 8 + 1])) + first // 8 * 8
+        marks = marks[np.searchsorted(marks, first):][:stop - start]
+        out = (marks - np.arange(start, stop)).astype(np.int64) << self.low_bits
+        at, end = start * self.low_bits, stop * self.low_bits
+        bits = np.unpackbits(self.low[at // 8:(end + 7) // 8])[at % 8:at % 8 + end - at].reshape(stop - start, self.low_bits)
         for k in range(self.low_bits):
             out += bits[:, k].astype(np.int64) << k
         return out + self.base
@@ -153,15 +161,16 @@ def read_file(path: str, group: int = 4 << 20):
         if magic != MAGIC:
             raise ValueError(f"not a token file: {path}")
         at = width * total
-        starts = EliasFano.from_bytes(f.read_at(bound_bytes, at)).values()
-        keys = EliasFano.from_bytes(f.read_at(size - FOOTER.size - at - bound_bytes, at + bound_bytes)).values()
-        keys = [None] * nulls + keys.tolist()
-        row = 0
+        starts = EliasFano.from_bytes(f.read_at(bound_bytes, at))
+        keys = EliasFano.from_bytes(f.read_at(size - FOOTER.size - at - bound_bytes, at + bound_bytes))
+        row, first = 0, 0
         while row < count:
-            stop = max(row + 1, int(np.searchsorted(starts, starts[row] + group, "right")) - 1)
-            data = f.read_at(int(width * (starts[stop] - starts[row])), int(width * starts[row]))
-            yield keys[row:stop], starts[row:stop + 1], np.frombuffer(data, f"<u{width}")
-            row = stop
+            stop = max(row + 1, bisect_right(starts, first + group, lo=row) - 1)
+            bounds = starts.span(row, stop + 1)
+            data = f.read_at(int(width * (bounds[-1] - first)), width * first)
+            missing = min(max(nulls - row, 0), stop - row)
+            yield [None] * missing + keys.span(row + missing - nulls, stop - nulls).tolist(), bounds, np.frombuffer(data, f"<u{width}")
+            row, first = stop, int(bounds[-1])
 
 
 def read_token_files(spark: SparkSession, manifest: list[dict], with_ids: bool = True) -> DataFrame:

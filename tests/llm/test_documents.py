@@ -74,7 +74,20 @@ def test_token_files_give_back_ids_in_order(spark, docs, word_ids):
 @pytest.mark.parametrize("values", [[], [5], [0, 0, 0], [-3, -3, 7, 2**40], list(range(0, 3000, 7))])
 def test_elias_fano_access(values):
     sequence = token_files.EliasFano.from_bytes(token_files.EliasFano.build(np.array(values, np.int64)).to_bytes())
-    assert sequence.values().tolist() == values == [sequence[i] for i in range(len(values))]
+    assert sequence.span(0, len(values)).tolist() == values == [sequence[i] for i in range(len(values))]
+    for start in range(0, len(values), 97):
+        stop = min(start + 250, len(values))
+        assert sequence.span(start, stop).tolist() == values[start:stop]
+
+
+def test_token_files_are_read_in_runs(spark, docs):
+    manifest = token_files.write_token_files(docs, scratch_path(spark, "token-runs"), files=1)
+    whole, = token_files.read_file(manifest[0]["path"])
+    runs = list(token_files.read_file(manifest[0]["path"], group=20))
+    assert len(runs) > 2
+    assert [k for keys, _, _ in runs for k in keys] == whole[0]
+    assert [0, *(int(b) for _, bounds, _ in runs for b in bounds[1:])] == whole[1].tolist()
+    assert np.concatenate([ids for *_, ids in runs]).tolist() == whole[2].tolist()
 
 
 def test_byte_bpe_equals_the_library_and_decodes(docs):
