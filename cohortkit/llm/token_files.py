@@ -102,7 +102,7 @@ def write_token_files(docs: DataFrame, folder: str, files: int | None = None, en
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     files = files or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cuts = docs.select("doc_id").stat.approxQuantile("doc_id", [k / files for k in range(1, files)], 0.2 / files)
+    cuts = docs.select("doc_id").stat.approxQuantile("doc_id", [k / files for k in range(1, files)], 0.2 / files) if files > 1 else []
     cuts = np.array(sorted(set(cuts)), np.float64)
     shared = spark.sparkContext.broadcast(open(tokenizer_file(tokenizer_dir, tokenizer)).read())
     wide = loaded(shared.value).closes.size > 1 << 16
