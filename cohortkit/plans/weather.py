@@ -70,21 +70,25 @@ def weather_series_clean(spark: SparkSession, root: str) -> DataFrame:
 def forecast_windows(series: DataFrame, rate: int = 6, length: int = 120, horizon: int = 858) -> DataFrame:
     """(station_id, i, window array<double> of length x measures, target, last_t) for every full window.
 
-    ``series`` has station_id, i (0-based index), split, the standardised
-    measures as ``z_<measure>`` and the raw t_degc.
+    ``series`` has station_id, i (0-based index without holes), split, the
+    standardised measures as ``z_<measure>`` and the raw t_degc. A station is
+    cut into blocks of starts; rows that windows of the block before still
+    need are in both blocks, so no task holds a whole station. Rows are
+    shuffled before they are widened to windows, never after.
     """
-    frame = Window.partitionBy("station_id", F.col("i") % rate).orderBy("i").rowsBetween(0, length - 1)
+    reach = max(horizon, rate * (length - 1))
+    size = 8 * reach
+    block = F.floor(F.col("i") / size)
+    shared = (F.col("i") % size < reach) & (block > 0)
+    copies = series.withColumn("_block", F.explode(F.when(shared, F.array(block - 1, block)).otherwise(F.array(block))))
+    ahead = Window.partitionBy("station_id", "_block").orderBy("i")
+    marked = copies.select("*", *[F.lead(c, step).over(ahead).alias(name) for c, step, name in [
+        ("t_degc", horizon, "target"), ("split", horizon, "target_split"),
+        ("t_degc", rate * (length - 1), "last_t"), ("split", rate * (length - 1), "last_split")]])
+    frame = Window.partitionBy("station_id", "_block", F.col("i") % rate).orderBy("i").rowsBetween(0, length - 1)
     flat = F.flatten(F.collect_list(F.array(*[F.col(f"z_{m}") for m in MEASURES])).over(frame))
-    count = F.count(F.lit(1)).over(frame)
-    last_i = F.col("i") + rate * (length - 1)
-    windows = series.select("station_id", "i", "split", flat.alias("window"), count.alias("n"), last_i.alias("last_i")) \
-        .filter(F.col("n") == length)
-    targets = series.select("station_id", (F.col("i") - horizon).alias("i"), F.col("t_degc").alias("target"),
-                            F.col("split").alias("target_split"))
-    lasts = series.select("station_id", F.col("i").alias("last_i"), F.col("t_degc").alias("last_t"),
-                          F.col("split").alias("last_split"))
-    joined = windows.join(targets, ["station_id", "i"]).join(lasts, ["station_id", "last_i"])
-    return joined.filter((F.col("split") == F.col("target_split")) & (F.col("split") == F.col("last_split"))) \
+    return marked.withColumn("window", flat).filter(
+        (block == F.col("_block")) & (F.col("split") == F.col("target_split")) & (F.col("split") == F.col("last_split"))) \
         .select("station_id", "i", "split", "window", "target", "last_t")
 
 
@@ -108,7 +112,8 @@ def temperature_forecast(spark: SparkSession, root: str, reg: float = 0.1) -> Da
         *[F.avg(m).alias(f"mu_{m}") for m in MEASURES], *[F.stddev_samp(m).alias(f"sd_{m}") for m in MEASURES]).first()
     z = indexed.select("station_id", "i", "split", "t_degc", *[
         ((F.col(m) - F.lit(stats[f"mu_{m}"] or 0.0)) / F.lit(stats[f"sd_{m}"] or 1.0)).alias(f"z_{m}") for m in MEASURES])
-    samples = materialize(forecast_windows(z).withColumn("features", array_to_vector("window")).drop("window"))
+    # A window is 120 times as wide as a reading: windows are built anew for fitting and scoring, not stored.
+    samples = forecast_windows(z).withColumn("features", array_to_vector("window")).drop("window")
     splits = spark.createDataFrame([(s,) for s in SPLITS], "split string")
     train = samples.filter(F.col("split") == "train")
     if train.limit(1).count() == 0:

@@ -42,6 +42,20 @@ def test_forecast_windows_are_strided(spark):
     assert first.target == 858.0 and first.last_t == 714.0
 
 
+def test_forecast_windows_of_a_long_series_need_no_join(spark):
+    # A made-up station whose readings are cut into several blocks of windows.
+    n = 15_000
+    series = spark.range(n).select(F.lit(1).alias("station_id"), F.col("id").alias("i"), F.lit("train").alias("split"),
+                                   F.col("id").cast("double").alias("t_degc"), *[F.col("id").cast("double").alias(f"z_{m}") for m in weather.MEASURES])
+    windows = weather.forecast_windows(series)
+    assert "Join" not in windows._jdf.queryExecution().toString()
+    last = F.element_at("window", -1)
+    total = windows.agg(F.count_distinct("i").alias("n"), F.count("i").alias("rows"), F.count_if(
+        (F.size("window") == 120 * len(weather.MEASURES)) & (F.col("window")[0] == F.col("i")) & (last == F.col("i") + 714)
+        & (F.col("last_t") == last) & (F.col("target") == F.col("i") + 858)).alias("right")).first()
+    assert total == (n - 858, n - 858, n - 858)
+
+
 def test_forecast_reports_every_split(spark, sf001):
     out = weather.temperature_forecast(spark, sf001).collect()
     assert sorted(r.split for r in out) == ["test", "train", "validation"]
