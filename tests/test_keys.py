@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from cohortkit.operators import keys
 from cohortkit.operators.keys import dense_index, group_quantiles, number_rows, rank_index, rank_within
 
 ROWS = [(None if i % 50 == 0 else "big" if i % 5 else f"g{i % 3}", (i * 37) % 101, i) for i in range(400)]
@@ -21,6 +22,22 @@ def test_positions_follow_the_order_within_each_group(spark):
     assert {r.id: r["rank"] for r in rank_within(table, "g", ["v", "id"]).collect()} == want
 
 
+def test_no_task_holds_a_whole_group(spark, monkeypatch):
+    monkeypatch.setattr(keys, "BLOCK", 20)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        ranked = rank_within(spark.createDataFrame([(1, i) for i in range(400)], "g int, id int"), "g", ["id"])
+        sizes = [len(part) for part in ranked.rdd.glom().collect()]
+        assert sorted(r["rank"] for r in ranked.collect()) == list(range(400))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert max(sizes) < 200
+
+
 def test_distinct_values_are_numbered_without_gaps(spark):
     table = spark.createDataFrame(ROWS, "g string, v int, id int").repartition(7)
     values = sorted({v for _, v, _ in ROWS})
