@@ -7,6 +7,7 @@ rows inside the margin: one pass over the rows takes a step for all settings, fo
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,17 +51,42 @@ class Features:
             return products
         if self.kernel == "polynomial":
             return (1 + products / x.shape[1]) ** self.shape
-        squares = (x ** 2).sum(axis=1)[:, None] + (self.landmarks ** 2).sum(axis=1) - 2 * products
-        return np.exp(-self.shape * np.maximum(squares, 0))
+        products *= -2
+        products += (x ** 2).sum(axis=1)[:, None] + (self.landmarks ** 2).sum(axis=1)
+        np.maximum(products, 0, out=products)
+        products *= -self.shape
+        return np.exp(products, out=products)
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
-        return np.column_stack([self._products(x) @ self.root, np.ones(len(x))])
+        out = np.ones((len(x), self.root.shape[1] + 1))
+        for low in range(0, len(x), 1000):  # a thousand rows stay in the processor's cache
+            out[low:low + 1000, :-1] = self._products(x[low:low + 1000]) @ self.root
+        return out
 
 
 def feature_maps(settings: list[Setting], landmarks: np.ndarray) -> dict[tuple[str, float], Features]:
     return {key: Features(*key, landmarks) for key in {(s.kernel, s.shape) for s in settings}}
 
 
+def cross_products(phi: np.ndarray, chosen: np.ndarray) -> Iterator[np.ndarray]:
+    """The cross products of the rows of ``phi`` that each column of ``chosen`` marks.
+
+    Neighbouring columns mostly mark the same rows, so the products of the last column are changed by the rows that differ
+    wherever these are fewer than the marked ones.
+    """
+    last, products = np.zeros(len(phi), bool), np.zeros((phi.shape[1], phi.shape[1]))
+    for marked in chosen.T:
+        added, dropped = marked & ~last, last & ~marked
+        if added.sum() + dropped.sum() < marked.sum():
+            for rows, sign in ((phi[added], 1), (phi[dropped], -1)):
+                if len(rows):
+                    products = products + sign * (rows.T @ rows)
+        else:
+            products = phi[marked].T @ phi[marked]
+        last = marked
+        yield products
+
+
 def fit_margins(rows: DataFrame, columns: list[str], landmarks: np.ndarray, problems: list[Problem], steps: int = 25) -> list[np.ndarray]:
     """The weights of each problem. ``columns`` of ``rows`` are the fold, the target and the predictors."""
     maps = feature_maps([p.setting for p in problems], landmarks)
@@ -72,22 +98,30 @@ def fit_margins(rows: DataFrame, columns: list[str], landmarks: np.ndarray, prob
         now = [(problems[i], weights[i]) for i in going]
 
         def stats(x, now=now):
-            out, found = np.zeros((len(now), width * width + width)), {}
-            for i, (p, w) in enumerate(now):
-                key = p.setting.kernel, p.setting.shape
-                if key not in found:
-                    found[key] = maps[key](x[:, 2:])
-                phi, score = found[key], found[key] @ w
-                if p.positive is None:
-                    short = x[:, 1] - score
-                    active, target = np.abs(short) > SLACK, x[:, 1] - SLACK * np.sign(short)
-                else:
-                    target = np.where(x[:, 1] == p.positive, 1.0, -1.0)
-                    active = target * score < 1
-                if p.fold is not None:
-                    active &= x[:, 0] != p.fold
-                part = phi[active]
-                out[i, :len(w) ** 2 + len(w)] = np.r_[(part.T @ part).ravel(), part.T @ target[active]]
+            out = np.zeros((len(now), width * width + width))
+            for key, features in maps.items():
+                own = [i for i, (p, _) in enumerate(now) if (p.setting.kernel, p.setting.shape) == key]
+                if not own:
+                    continue
+                phi = features(x[:, 2:])
+                n, scores = phi.shape[1], phi @ np.column_stack([now[i][1] for i in own])
+                active, targets = np.empty(scores.shape, bool), np.empty(scores.shape)
+                for j, i in enumerate(own):
+                    p, score = now[i][0], scores[:, j]
+                    if p.positive is None:
+                        short = x[:, 1] - score
+                        active[:, j], targets[:, j] = np.abs(short) > SLACK, x[:, 1] - SLACK * np.sign(short)
+                    else:
+                        targets[:, j] = np.where(x[:, 1] == p.positive, 1.0, -1.0)
+                        active[:, j] = targets[:, j] * score < 1
+                    if p.fold is not None:
+                        active[:, j] &= x[:, 0] != p.fold
+                out[own, n * n:n * n + n] = (phi.T @ np.where(active, targets, 0.0)).T
+                for fold in np.unique(x[:, 0]):
+                    inside = x[:, 0] == fold
+                    order = sorted((j for j, i in enumerate(own) if now[i][0].fold != fold), key=lambda j: str(now[own[j]][0].positive))
+                    for j, products in zip(order, cross_products(phi[inside], active[inside][:, order])):
+                        out[own[j], :n * n] += products.ravel()
             return out
 
         sums, left = sum_blocks(rows, columns, stats, (len(now), width * width + width)), []

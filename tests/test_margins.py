@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from cohortkit.operators.margins import SLACK, Features, Problem, Setting, fit_margins
+from cohortkit.operators.margins import SLACK, Features, Problem, Setting, cross_products, fit_margins
 from cohortkit.plans import high_prices as hp
 from cohortkit.plans.review_margins import review_margin_models
 
@@ -30,6 +30,26 @@ def test_fits_have_the_least_loss(spark, setting):
         assert all(loss(w) <= loss(w + 1e-3 * rng.normal(size=len(w))) + 1e-6 for _ in range(200))
 
 
+class CountedRows(np.ndarray):
+    """Rows that count how many of them are multiplied."""
+
+    multiplied = 0
+
+    def __matmul__(self, other):
+        CountedRows.multiplied += self.shape[1]
+        return np.asarray(self) @ np.asarray(other)
+
+
+def test_similar_row_sets_share_their_cross_products():
+    rng = np.random.default_rng(5)
+    phi, first = rng.normal(size=(500, 4)), rng.random(500) < 0.6
+    chosen = np.column_stack([first ^ (rng.random(500) < 0.01) for _ in range(20)] + [np.zeros(500, bool), ~first])
+    CountedRows.multiplied = 0
+    for marked, found in zip(chosen.T, cross_products(phi.view(CountedRows), chosen), strict=True):
+        assert np.asarray(found) == pytest.approx(phi[marked].T @ phi[marked], abs=1e-9)
+    assert CountedRows.multiplied < chosen.sum() / 5
+
+
 def test_features_give_back_the_kernel():
     x = np.random.default_rng(0).normal(size=(30, 4))
     phi = Features("radial", 0.3, x)(x)[:, :-1]
