@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from cohortkit.functions.columns import seeded_uniform
 from cohortkit.operators import logistic
 from cohortkit.operators.iterate import sum_partials
-from cohortkit.operators.keys import group_quantiles, rank_within
+from cohortkit.operators.keys import deal_rows, group_quantiles, rank_within
 from cohortkit.operators.margins import Features, Problem, Setting, fit_margins, held_out
 from cohortkit.operators.stats import small_frame
 from cohortkit.plans.common import materialize
@@ -174,8 +174,8 @@ def tuned_margin(spark: SparkSession, root: str, names: list[str], seed: int, fo
     if found[0] is None or found[0] == found[1]:
         return TunedMargin(split, names, np.zeros(len(names)), np.ones(len(names)), int(found[0] or 0))
     centre, scale = np.array(found[2:2 + len(names)]), np.array([s or 1.0 for s in found[2 + len(names):]])
-    scaled = materialize(split.select("sale_id", "is_train", "fold", "flag", *[((F.col(c) - F.lit(float(m))) / F.lit(float(s))).alias(c)
-                                                                             for c, m, s in zip(names, centre, scale)]))
+    scaled = materialize(deal_rows(split.select("sale_id", "is_train", "fold", "flag", *[((F.col(c) - F.lit(float(m))) / F.lit(float(s))).alias(c)
+                                                                                       for c, m, s in zip(names, centre, scale)]), "sale_id"))
     train = scaled.where("is_train")
     landmarks = np.array([tuple(r) for r in train.orderBy(F.xxhash64("sale_id")).limit(LANDMARKS).select(*names).collect()], float)
     columns = ["fold", "flag", *names]
