@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -154,31 +154,32 @@ def visitor_hot_key_sessions(spark: SparkSession, root: str) -> DataFrame:
                       (F.col("n_buy") / F.col("n_sessions")).alias("conversion"), "first_ts", "last_ts")
 
 
+def transition_shares(sessions: DataFrame) -> DataFrame:
+    """(pages, features) of sessions with two pages or more: the share of each possible step from one state to the next.
+
+    A session takes few of all possible steps, so its vector is sparse.
+    """
+    steps = [f"{a}>{b}" for a in CANONICAL_STATES for b in CANONICAL_STATES]
+    later = F.size("pages") - 1
+    walked = F.zip_with(F.slice("pages", 1, later), F.slice("pages", 2, later), lambda a, b: F.concat(a, F.lit(">"), b))
+    rows = sessions.where(F.size("pages") >= 2).select("pages", walked.alias("steps"))
+    counts = CountVectorizerModel.from_vocabulary(steps, "steps", "counts").transform(rows)
+    return Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counts).select("pages", "features")
+
+
 def session_clusters(spark: SparkSession, root: str, k: int = 4, seeds=(1, 2, 3, 4, 5)) -> DataFrame:
     """k-means on each session's transition shares, then one first-order chain per cluster."""
-    states = CANONICAL_STATES
-    n = len(states)
-    index = F.create_map(*[x for i, s in enumerate(states) for x in (F.lit(s), F.lit(i))])
-    sessions = load_sessions(spark, root).filter(F.size("pages") >= 2)
-    pairs = session_transitions(sessions, with_start=False)
-    cells = (pairs.select("session_key", "from_state", "to_state",
-                          (index[F.col("from_state")] * n + index[F.col("to_state")]).alias("cell"))
-             .groupBy("session_key", "cell").agg(F.count(F.lit(1)).alias("c")))
-    share = F.col("c") / F.sum("c").over(Window.partitionBy("session_key"))
-    vectors = (cells.select("session_key", "cell", share.alias("s"))
-               .groupBy("session_key").agg(F.map_from_entries(F.collect_list(F.struct("cell", "s"))).alias("m")))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(n * n - 1)), lambda i: F.coalesce(F.element_at("m", i), F.lit(0.0)))
-    features = materialize(vectors.select("session_key", array_to_vector(dense).alias("features")))
+    features = materialize(transition_shares(load_sessions(spark, root)))
     best = None
     for seed in seeds:
         model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(features)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)
-    labels = best[1].transform(features).select("session_key", (F.col("prediction") + 1).cast("int").alias("cluster"))
+    labels = best[1].transform(features).select((F.col("prediction") + 1).cast("int").alias("cluster"), "pages")
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    chain = (pairs.join(labels, "session_key")
-             .groupBy("cluster", "from_state", "to_state").agg(F.count(F.lit(1)).alias("n")))
+    pairs = session_transitions(labels.withColumnRenamed("cluster", "session_key"), with_start=False).withColumnRenamed("session_key", "cluster")
+    chain = pairs.groupBy("cluster", "from_state", "to_state").agg(F.count(F.lit(1)).alias("n"))
     chain = chain.withColumn("prob", F.col("n") / F.sum("n").over(Window.partitionBy("cluster", "from_state")))
     return chain.join(F.broadcast(sizes), "cluster").select("cluster", "from_state", "to_state", "n", "prob", "cluster_size")
 

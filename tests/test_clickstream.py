@@ -77,6 +77,16 @@ def test_session_clusters_laws(spark, sf001):
     assert sizes == rows[0][0]
 
 
+def test_transition_shares_are_sparse(spark):
+    # Made-up sessions.
+    a, b, c = cs.CANONICAL_STATES[:3]
+    sessions = spark.createDataFrame([([a, b, a, b, c],), ([b, b],), ([c],)], "pages array<string>")
+    found = {tuple(r.pages): r.features for r in cs.transition_shares(sessions).collect()}
+    n = len(cs.CANONICAL_STATES)
+    assert {p: (v.size, dict(zip(v.indices.tolist(), v.values.tolist()))) for p, v in found.items()} == {
+        (a, b, a, b, c): (n * n, {1: 0.5, n: 0.25, n + 2: 0.25}), (b, b): (n * n, {n + 1: 1.0})}
+
+
 def test_lag_weights_on_simplex(spark, sf001):
     w = cs.markov_lag_mixture(spark, sf001).select("lag", "weight").distinct().collect()
     assert abs(sum(r["weight"] for r in w) - 1) < 1e-9 and all(r["weight"] >= 0 for r in w)
