@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
+from cohortkit.operators.moments import poisson_weights, weighted_sums
 from cohortkit.plans import loyalty as ly
 from cohortkit.plans.common import reference_sql
 from tests.oracle import duckdb_rows
@@ -127,3 +130,15 @@ def test_formative_weights_match_regressions(spark, sf001):
             left = z[:, i] - others @ np.linalg.lstsq(others, z[:, i], rcond=None)[0]
             assert rows[ly.ITEMS[i]].vif == pytest.approx(1 / (left.var() / z[:, i].var()))
     assert rows["loy1"].redundancy is None and all(r.ci_low <= r.ci_high and r.boot_sd > 0 for r in rows.values())
+
+
+def test_replicate_sums_hold_few_weights_at_a_time():
+    rng = np.random.default_rng(4)
+    keys, x = np.arange(10_000), rng.normal(size=(10_000, 5))
+    tracemalloc.start()
+    n, sums, cross = weighted_sums(keys, x, 1000, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6  # the weights of all rows alone take 80 MB
+    w = poisson_weights(keys, 1000, 3)[:, 7]
+    assert n[7] == w.sum() and np.allclose(sums[7], w @ x) and np.allclose(cross[7].reshape(5, 5), (x * w[:, None]).T @ x)
