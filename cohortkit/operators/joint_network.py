@@ -9,13 +9,55 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortkit.operators.iterate import sum_partials
+from cohortkit.operators.iterate import sum_batches, sum_partials
+from cohortkit.plans.common import materialize
+from cohortkit.session import ship_package
 
 TRAIN, VALID, TEST = 0.0, 1.0, 2.0
 
 
+def pack_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """(flags, numbers, others): each row of numeric ``columns``, with a bit for each 1 and other values than 0 and 1 as doubles.
+
+    ``others`` lists the columns that ``numbers`` holds: those with such a value in some row of the same batch.
+    """
+
+    def pack(batches):
+        for batch in batches:
+            if batch.num_rows:
+                x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in columns])
+                others = np.flatnonzero(((x != 0) & (x != 1)).any(axis=0)).astype(np.int16)
+                yield pa.RecordBatch.from_arrays(
+                    [_cells(np.packbits(x == 1, axis=1)), _cells(np.ascontiguousarray(x[:, others])), _cells(np.tile(others, (len(x), 1)))],
+                    names=["flags", "numbers", "others"])
+
+    ship_package(rows.sparkSession)
+    return rows.select(*columns).mapInArrow(pack, "flags binary, numbers binary, others binary")
+
+
+def _cells(values: np.ndarray) -> pa.Array:
+    """A binary cell with the bytes of each row of ``values``."""
+    width = values.shape[1] * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(np.arange(len(values) + 1, dtype=np.int32) * np.int32(width)),
+                                                            pa.py_buffer(values.tobytes())])
+
+
+def unpack_rows(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    """The (rows x ``width``) matrix of rows as ``pack_rows`` returns them."""
+    flags = np.frombuffer(b"".join(batch.column("flags").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+    x = np.unpackbits(flags, axis=1, count=width).astype(np.float64)
+    kinds = batch.column("others").dictionary_encode()
+    for i, others in enumerate(kinds.dictionary.to_pylist()):
+        own = np.flatnonzero(kinds.indices.to_numpy() == i)
+        places = np.frombuffer(others, np.int16)
+        x[np.ix_(own, places)] = np.frombuffer(b"".join(batch.column("numbers").take(pa.array(own)).to_pylist())).reshape(len(own), len(places))
+    return x
+
+
 @dataclass
 class JointNetwork:
     """``blocks`` names the feature columns of each block. Rows also have columns role, number and answer (null: unknown)."""
@@ -76,10 +118,12 @@ class JointNetwork:
             return np.concatenate([self.gradient(batch[batch[:, 0] == TRAIN]), [(batch[:, 0] == TRAIN).sum()],
                                    self.losses(batch[batch[:, 0] == VALID])])
 
+        # Every epoch reads all rows, so they are kept small.
+        packed = materialize(pack_rows(rows.where(F.col("role") != TEST), self.columns))
         mean, spread = np.zeros(size), np.zeros(size)
         best, least, waited = self.weights, np.inf, 0
         for epoch in range(1, epochs + 1):
-            total = sum_partials(rows, self.columns, stats, size + 5)
+            total = sum_batches(packed, lambda batch: stats(unpack_rows(batch, len(self.columns)))[None], (1, size + 5))[0]
             squared, n, log_loss, answered = total[size + 1:]
             loss = squared / max(n, 1) + log_loss / max(answered, 1)
             if loss < least:

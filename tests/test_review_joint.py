@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from cohortkit.operators.joint_network import JointNetwork
+from cohortkit.operators.joint_network import JointNetwork, pack_rows, unpack_rows
 from cohortkit.plans.review_joint import review_multi_output_model
 
 
@@ -33,6 +33,15 @@ def test_gradient_is_the_slope_of_the_losses():
         at += len(flat)
 
 
+def test_packed_rows_are_whole_and_small(spark):
+    rng = np.random.default_rng(6)
+    x = np.column_stack([rng.normal(size=50), np.where(np.arange(50) % 3 == 0, np.nan, 1.0), rng.integers(0, 2, (50, 60))])
+    rows = spark.createDataFrame(x.tolist(), [f"c{i}" for i in range(62)]).coalesce(1)
+    batch = pack_rows(rows, rows.columns).toArrow().combine_chunks().to_batches()[0]
+    assert np.array_equal(unpack_rows(batch, 62), x, equal_nan=True)
+    assert batch.nbytes < x.nbytes / 8
+
+
 def test_both_outputs_beat_their_baselines(spark, sf001):
     rating, recommend = review_multi_output_model(spark, sf001).collect()
     assert (rating.head, rating.metric, rating.n_test) == ("rating", "mae", 320)
